@@ -37,16 +37,18 @@ def hourly_type_volume(snapshot: DataFrame) -> DataFrame:
 
 
 def fraud_rate_by_type(snapshot: DataFrame) -> DataFrame:
-    """Share and money of fraud-labelled rows per transaction type."""
+    """Share and money of fraud-labelled rows per transaction type.
+
+    ``fraud_amount`` is null for a type without fraud rows, as a SQL sum
+    over no rows is.
+    """
     fraud = F.col("isfraud") == 1
     return (
         snapshot.groupBy("type")
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
             _fraud_count().alias("fraud_count"),
-            F.coalesce(F.sum(F.when(fraud, F.col("amount"))), F.lit(0).cast("decimal(28,2)")).alias(
-                "fraud_amount"
-            ),
+            F.sum(F.when(fraud, F.col("amount"))).alias("fraud_amount"),
         )
         .withColumn("fraud_rate", F.col("fraud_count") / F.col("txn_count"))
     )

@@ -16,7 +16,7 @@ from ledgerline.sources import catalog
 VALID_ROW_SQL = """
     amount IS NOT NULL AND amount > 0
     AND step IS NOT NULL AND step >= 0
-    AND type IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
+    AND type IS NOT NULL AND type IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
     AND nameorig IS NOT NULL AND trim(nameorig, ' ') <> ''
     AND namedest IS NOT NULL AND trim(namedest, ' ') <> ''
     AND oldbalanceorg IS NOT NULL AND newbalanceorig IS NOT NULL
@@ -56,7 +56,7 @@ HOURLY_TYPE_VOLUME_SQL = _over_snapshot(
 
 FRAUD_RATE_BY_TYPE_SQL = _over_snapshot(
     "SELECT type, count(*) AS txn_count, count(*) FILTER (WHERE isfraud = 1) AS fraud_count, "
-    "coalesce(sum(amount) FILTER (WHERE isfraud = 1), 0) AS fraud_amount, "
+    "sum(amount) FILTER (WHERE isfraud = 1) AS fraud_amount, "
     "(count(*) FILTER (WHERE isfraud = 1))::DOUBLE / count(*) AS fraud_rate FROM snapshot GROUP BY type"
 )
 
