@@ -98,4 +98,6 @@ def altered_int(c: Column) -> Column:
 def altered_money(c: Column) -> Column:
     """True when a number changes by rounding to cents."""
     exact = _exact(c)
-    return is_number(c) & (exact != _stripped(c).try_cast("decimal(38,2)"))
+    # Compare at 18 decimals: mixing scales would round the exact side too.
+    rounded = _stripped(c).try_cast("decimal(38,2)").cast("decimal(38,18)")
+    return is_number(c) & (exact != rounded)

@@ -72,8 +72,11 @@ def _offsets(counts: DataFrame, key: str | list[str], order: list[str] | None =
     )
 
 
-def with_file_ordinals(scan: DataFrame, name: str = "ordinal", path_order: Column | None = None) -> DataFrame:
-    """Number the rows of a file scan 1..N in (file path, line) order.
+def with_file_ordinals(
+    scan: DataFrame, name: str = "ordinal", path_order: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Number the rows of a file scan 1..N in (file path, line) order; also
+    returns N.
 
     ``scan`` must come straight from a file source (it reads
     ``_metadata.file_path`` and ``_metadata.file_block_start``). Each split
@@ -91,13 +94,15 @@ def with_file_ordinals(scan: DataFrame, name: str = "ordinal", path_order: Colum
         index.alias(_INDEX),
     )
     splits = tagged.groupBy("__path", "__block").agg(
-        F.count(F.lit(1)).alias("__rows"), F.min(_INDEX).alias("__first"), F.first(_PART).alias("__p")
+        F.count(F.lit(1)).alias("__rows"), F.min(_INDEX).alias("__first")
     )
     offsets = _split_offsets(splits)
-    joined = tagged.join(offsets, ["__path", "__block"])
-    return joined.withColumn(name, F.col("__offset") + (F.col(_INDEX) - F.col("__first")) + 1).drop(
+    total = offsets.agg(F.max(F.col("__offset") + F.col("__rows"))).first()[0] or 0
+    joined = tagged.join(offsets.drop("__rows"), ["__path", "__block"])
+    numbered = joined.withColumn(name, F.col("__offset") + (F.col(_INDEX) - F.col("__first")) + 1).drop(
         "__path", "__block", _PART, _INDEX, "__offset", "__first"
     )
+    return numbered, int(total)
 
 
 def _split_offsets(splits: DataFrame) -> DataFrame:
@@ -107,6 +112,7 @@ def _split_offsets(splits: DataFrame) -> DataFrame:
             "__path",
             "__block",
             "__first",
+            "__rows",
             F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
         )
     )
