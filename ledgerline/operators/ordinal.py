@@ -29,7 +29,6 @@ from ledgerline.operators.bounded import materialize, small_side
 
 _PART = "__part"
 _INDEX = "__index"
-_SPLIT = "__split"
 
 
 def _partition_index() -> tuple[Column, Column]:
@@ -72,27 +71,29 @@ def _offsets(counts: DataFrame, key: str | list[str], order: list[str] | None =
     )
 
 
-def with_file_ordinals(
-    scan: DataFrame, name: str = "ordinal", path_order: Column | None = None
-) -> tuple[DataFrame, int]:
+def file_split_columns() -> list[Column]:
+    """The file path and split start of each scanned row, as ``__path`` and
+    ``__block``; select them where the scan is defined (a stream, say) when
+    the rows are numbered later."""
+    return [
+        F.url_decode(F.col("_metadata.file_path")).alias("__path"),
+        F.col("_metadata.file_block_start").alias("__block"),
+    ]
+
+
+def with_file_ordinals(scan: DataFrame, name: str = "ordinal") -> tuple[DataFrame, int]:
     """Number the rows of a file scan 1..N in (file path, line) order; also
     returns N.
 
-    ``scan`` must come straight from a file source (it reads
-    ``_metadata.file_path`` and ``_metadata.file_block_start``). Each split
-    is read in file order by one task, so an index inside the split is the
-    row's line offset within the split. Only one row per split is
-    aggregated and broadcast back; the data rows are never shuffled.
+    ``scan`` comes straight from a file source, or already carries the
+    columns of ``file_split_columns``. Each split is read in file order by
+    one task, so an index inside the split is the row's line offset within
+    the split. Only one row per split is aggregated and broadcast back; the
+    data rows are never shuffled.
     """
-    path = path_order if path_order is not None else F.url_decode(F.col("_metadata.file_path"))
     part, index = _partition_index()
-    tagged = scan.select(
-        "*",
-        path.alias("__path"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        part.alias(_PART),
-        index.alias(_INDEX),
-    )
+    located = [] if "__path" in scan.columns else file_split_columns()
+    tagged = scan.select("*", *located, part.alias(_PART), index.alias(_INDEX))
     splits = tagged.groupBy("__path", "__block").agg(
         F.count(F.lit(1)).alias("__rows"), F.min(_INDEX).alias("__first")
     )

@@ -40,55 +40,56 @@ WHERE {VALID_ROW_SQL}
 """
 
 
-def _over_snapshot(body: str) -> str:
+def over_snapshot(body: str) -> str:
+    """SQL ``body`` with the snapshot rows available as ``snapshot``."""
     return f"WITH snapshot AS ({SNAPSHOT_ROWS_SQL})\n{body}"
 
 
-DAILY_CATEGORY_TOTALS_SQL = _over_snapshot(
+DAILY_CATEGORY_TOTALS_SQL = over_snapshot(
     "SELECT transaction_day, amount_category, count(*) AS txn_count, sum(amount) AS total_amount "
     "FROM snapshot GROUP BY transaction_day, amount_category"
 )
 
-HOURLY_TYPE_VOLUME_SQL = _over_snapshot(
+HOURLY_TYPE_VOLUME_SQL = over_snapshot(
     "SELECT transaction_hour, type, count(*) AS txn_count, sum(amount) AS total_amount, "
     "count(*) FILTER (WHERE isfraud = 1) AS fraud_count FROM snapshot GROUP BY transaction_hour, type"
 )
 
-FRAUD_RATE_BY_TYPE_SQL = _over_snapshot(
+FRAUD_RATE_BY_TYPE_SQL = over_snapshot(
     "SELECT type, count(*) AS txn_count, count(*) FILTER (WHERE isfraud = 1) AS fraud_count, "
     "sum(amount) FILTER (WHERE isfraud = 1) AS fraud_amount, "
     "(count(*) FILTER (WHERE isfraud = 1))::DOUBLE / count(*) AS fraud_rate FROM snapshot GROUP BY type"
 )
 
-FRAUD_RATE_BY_CATEGORY_SQL = _over_snapshot(
+FRAUD_RATE_BY_CATEGORY_SQL = over_snapshot(
     "SELECT amount_category, count(*) AS txn_count, count(*) FILTER (WHERE isfraud = 1) AS fraud_count, "
     "(count(*) FILTER (WHERE isfraud = 1))::DOUBLE / count(*) AS fraud_rate "
     "FROM snapshot GROUP BY amount_category"
 )
 
-FLAG_CONFUSION_SQL = _over_snapshot(
+FLAG_CONFUSION_SQL = over_snapshot(
     "SELECT isfraud, isflaggedfraud, count(*) AS txn_count, sum(amount) AS total_amount "
     "FROM snapshot GROUP BY isfraud, isflaggedfraud"
 )
 
-ACCOUNT_OUTFLOW_TOTALS_SQL = _over_snapshot(
+ACCOUNT_OUTFLOW_TOTALS_SQL = over_snapshot(
     "SELECT nameorig, count(*) AS txn_count, sum(amount) AS total_amount, min(step) AS first_step, "
     "max(step) AS last_step FROM snapshot GROUP BY nameorig"
 )
 
-TOP_DESTINATIONS_SQL = _over_snapshot(
+TOP_DESTINATIONS_SQL = over_snapshot(
     """SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, namedest ASC) AS INTEGER) AS position,
        namedest, txn_count, total_amount
 FROM (SELECT namedest, count(*) AS txn_count, sum(amount) AS total_amount FROM snapshot GROUP BY namedest)
 ORDER BY position LIMIT 100"""
 )
 
-DESTINATION_INFLOW_DAILY_SQL = _over_snapshot(
+DESTINATION_INFLOW_DAILY_SQL = over_snapshot(
     "SELECT namedest, transaction_day, count(*) AS txn_count, sum(amount) AS total_amount, "
     "sum(balance_change_dest) AS balance_change FROM snapshot GROUP BY namedest, transaction_day"
 )
 
-ACCOUNT_DAILY_NET_SQL = _over_snapshot(
+ACCOUNT_DAILY_NET_SQL = over_snapshot(
     """SELECT account, transaction_day, count(*) FILTER (WHERE is_out) AS out_count,
        count(*) FILTER (WHERE NOT is_out) AS in_count, sum(change) AS net_change
 FROM (SELECT nameorig AS account, transaction_day, balance_change_orig AS change, true AS is_out FROM snapshot
@@ -97,13 +98,13 @@ FROM (SELECT nameorig AS account, transaction_day, balance_change_orig AS change
 GROUP BY account, transaction_day"""
 )
 
-NEW_ACCOUNTS_PER_DAY_SQL = _over_snapshot(
+NEW_ACCOUNTS_PER_DAY_SQL = over_snapshot(
     """SELECT transaction_day, count(*) AS new_accounts
 FROM (SELECT nameorig, min(transaction_day) AS transaction_day FROM snapshot GROUP BY nameorig)
 GROUP BY transaction_day"""
 )
 
-STEP_GAPS_SQL = _over_snapshot(
+STEP_GAPS_SQL = over_snapshot(
     """SELECT CAST(s.step AS INTEGER) AS step
 FROM range(0, (SELECT coalesce(max(step) + 1, 0) FROM snapshot)) AS s(step)
 WHERE s.step NOT IN (SELECT step FROM snapshot)"""
