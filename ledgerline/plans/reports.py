@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import analytics, quality, sketches, transform
+from ledgerline.schema import LANDING_SCHEMA
+from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
+from ledgerline.sources.tables import read_table, replace_table
 
 VALID_ROW_SQL = """
     amount IS NOT NULL AND amount > 0
@@ -209,9 +212,30 @@ def valid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transform.valid_rows(catalog.landing(spark, tables_dir))
 
 
+def quarantine_rejects(landing: DataFrame, quarantine: str) -> DataFrame:
+    """Write the rows the transform drops, with their reasons, as a new
+    version of the quarantine table; returns the table's rows."""
+    replace_table(transform.rejected_rows(landing), quarantine)
+    return read_table(landing.sparkSession, quarantine)
+
+
 def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing rows the transform drops, with the names of the rules broken."""
-    return transform.rejected_rows(catalog.landing(spark, tables_dir))
+    """Quarantine the landing rows the transform drops, with the rules broken."""
+    quarantine = f"{new_workspace(spark, 'quarantine')}/txn_rejected"
+    return quarantine_rejects(catalog.landing(spark, tables_dir), quarantine)
+
+
+def publish_deduplicated(landing: DataFrame, target: str) -> DataFrame:
+    """Write the landing table without repeated transactions (first copy
+    kept) as a new version of ``target``; returns the table's rows."""
+    replace_table(quality.dedup_transactions(landing), target)
+    return read_table(landing.sparkSession, target, LANDING_SCHEMA)
+
+
+def dedup_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing table with repeated transactions removed, written out."""
+    target = f"{new_workspace(spark, 'dedup')}/txn_landing_dedup"
+    return publish_deduplicated(catalog.landing(spark, tables_dir), target)
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

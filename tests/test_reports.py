@@ -31,6 +31,7 @@ CASES = [
     (reports.rows_by_batch, reports.ROWS_BY_BATCH_SQL),
     (reports.landing_constraint_violations, reports.LANDING_CONSTRAINT_VIOLATIONS_SQL),
     (reports.duplicate_transactions, reports.DUPLICATE_TRANSACTIONS_SQL),
+    (reports.dedup_landing, reports.DEDUP_LANDING_SQL),
     (snapshot.full_snapshot, reports.SNAPSHOT_ROWS_SQL),
     (snapshot.reprocess_largest_batch, reports.SNAPSHOT_ROWS_SQL),
 ]
