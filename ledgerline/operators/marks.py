@@ -81,19 +81,21 @@ class MarkStore:
     def saves(self) -> DataFrame:
         return read_table(self.spark, self.path, MARK_SCHEMA)
 
+    def lookup(self, name: str) -> tuple[int | None, int]:
+        """(value of the newest save of ``name`` or None, next seq), in one pass."""
+        row = self.saves().agg(
+            F.max_by(mark_value(), F.when(F.col("name") == F.lit(name), F.col("seq"))).alias("value"),
+            F.max("seq").alias("top"),
+        ).first()
+        value = None if row is None or row["value"] is None else int(row["value"])
+        return value, int((row["top"] if row is not None else None) or 0) + 1
+
     def current(self, name: str) -> int | None:
         """Value of the newest save of ``name``, or None when never saved."""
-        row = (
-            self.saves()
-            .where(F.col("name") == F.lit(name))
-            .agg(F.max_by(mark_value(), "seq").alias("value"))
-            .first()
-        )
-        return None if row is None or row["value"] is None else int(row["value"])
+        return self.lookup(name)[0]
 
     def next_seq(self) -> int:
-        top = self.saves().agg(F.max("seq")).first()[0]
-        return int(top or 0) + 1
+        return self.lookup("")[1]
 
     def save(
         self,
@@ -125,8 +127,7 @@ def next_step_mark(landing: DataFrame, store: MarkStore, name: str, cursor: str
     next ``seq`` are scalar lookups in the small mark table; the landing
     side is one aggregate over the bounded read.
     """
-    low = store.current(name)
-    seq = store.next_seq()
+    low, seq = store.lookup(name)
     read = bounded_read(landing, cursor, low).agg(
         F.max(cursor).cast("bigint").alias("new_value"), F.count(F.lit(1)).alias("rows_read")
     )

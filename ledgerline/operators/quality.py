@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.validity import is_valid
+from ledgerline.functions.validity import broken_rules, is_valid
 from ledgerline.operators.transform import valid_rows
-from ledgerline.schema import DATA_COLUMNS, LANDING_COLUMNS, NAME_MAX_CHARS, TYPE_MAX_CHARS
+from ledgerline.schema import DATA_COLUMNS, LANDING_COLUMNS, NAME_MAX_CHARS, TRANSACTION_TYPES, TYPE_MAX_CHARS
 
 
 def constraint_violations(
@@ -119,3 +119,21 @@ def rows_by_batch(landing: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"))
         .orderBy(F.col("row_count").desc(), F.col("batch_id").asc_nulls_first())
     )
+
+
+def type_repair_candidates(landing: DataFrame) -> DataFrame:
+    """Rejected rows whose only fault is the type's letter case or padding.
+
+    Grouped by the type text as stored, with the accepted type it would
+    become after trimming spaces and upper-casing; these rows are
+    recoverable by fixing the export rather than lost data.
+    """
+    repaired = F.upper(F.trim(F.col("type")))
+    only_type = (F.size("reasons") == 1) & (F.col("reasons")[0] == F.lit("type_unknown"))
+    return (
+        landing.where(~is_valid())
+        .select("type", "amount", broken_rules().alias("reasons"), repaired.alias("repaired_type"))
+        .where(only_type & F.col("repaired_type").isin(TRANSACTION_TYPES))
+        .groupBy("type", "repaired_type")
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum("amount").alias("total_amount"))
+    )

@@ -73,8 +73,7 @@ def run_incremental_load(
     is saved, the failure a retry must survive.
     """
     start = time.monotonic()
-    old = store.current(mark_name)
-    seq = store.next_seq()
+    old, seq = store.lookup(mark_name)
     bounds = bounded_read(landing, cursor, old).agg(
         F.count(F.lit(1)).alias("rows_read"), F.max(cursor).alias("new_mark")
     ).first()
@@ -140,6 +139,56 @@ def publish_replay(landing: DataFrame, target: str, store: MarkStore, mark_name:
     )
 
 
+def backfill_late_rows(
+    landing: DataFrame,
+    target: str,
+    store: MarkStore,
+    mark_name: str = STEP_MARK,
+    entity: str = LANDING_ENTITY,
+) -> IncrementalResult:
+    """Publish, once, the valid rows at or below the mark that the target lacks.
+
+    Rows above the mark wait for the next incremental run, so only rows with
+    ``step <= mark`` are candidates (pushed into the scan); they are
+    anti-joined with the ids already published. The rows go to a new
+    increment, and a save of the unchanged mark records it, so a retry
+    after a stop rewrites the same increment.
+    """
+    start = time.monotonic()
+    mark, seq = store.lookup(mark_name)
+    if mark is None:
+        return IncrementalResult(0, 0, None, None, None, elapsed_since(start))
+    spark = landing.sparkSession
+    published = read_target(spark, target).select("id")
+    written_obs = Observation(f"backfill_{seq}")
+    candidates = landing.where(F.col("step") <= F.lit(mark))
+    late = (
+        transform.snapshot_rows(candidates)
+        .join(published, "id", "left_anti")
+        .observe(written_obs, F.count(F.lit(1)).alias("rows"))
+        .withColumn(INCREMENT_COLUMN, F.lit(seq).cast("bigint"))
+    )
+    replace_partitions(late, target, [INCREMENT_COLUMN])
+    rows = int(written_obs.get.get("rows", 0) or 0)
+    store.save(mark_name, mark, seq, entity, "step", description="late-row backfill")
+    return IncrementalResult(rows, rows, mark, mark, seq, elapsed_since(start))
+
+
+def late_row_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the step-cursored loads, then publish the valid late rows they skipped.
+
+    Returns the rows of the backfill increment.
+    """
+    workspace = new_workspace(spark, "late-backfill")
+    store = seeded_store(spark, workspace, None)
+    target = f"{workspace}/{TARGET_TABLE}"
+    landing = catalog.landing(spark, tables_dir)
+    publish_replay(landing, target, store)
+    result = backfill_late_rows(landing, target, store)
+    rows = read_target(spark, target, with_increment=True)
+    return rows.where(F.col(INCREMENT_COLUMN) == F.lit(result.increment)).select(*SNAPSHOT_COLUMNS)
+
+
 def _job(spark: SparkSession, tables_dir: str, mark_name: str, cursor: str, seed: bool) -> DataFrame:
     workspace = new_workspace(spark, f"incremental-{cursor}")
     store = seeded_store(spark, workspace, catalog.marks(spark, tables_dir) if seed else None)
@@ -308,6 +357,12 @@ FROM txn_landing t JOIN load_marks m ON t.batch_id IS NOT DISTINCT FROM m.batch_
 GROUP BY m.batch_id, m.load_no
 """
 
+LATE_ROW_BACKFILL_SQL = f"""
+WITH {_LOADS_SQL}, snapshot AS ({SNAPSHOT_ROWS_SQL})
+SELECT s.* FROM snapshot s JOIN load_marks m ON s.batch_id IS NOT DISTINCT FROM m.batch_id
+WHERE s.step <= m.mark_before
+"""
+
 RECONCILE_TARGETS_SQL = f"""
 WITH {_LOADS_SQL}, snapshot AS ({SNAPSHOT_ROWS_SQL})
 SELECT s.transaction_day, count(*) AS snapshot_rows,

@@ -203,6 +203,14 @@ SELECT 'valid', (SELECT count(*) FROM txn_landing WHERE {VALID_ROW_SQL})
 """
 
 
+TYPE_REPAIR_CANDIDATES_SQL = f"""
+SELECT type, upper(trim(type, ' ')) AS repaired_type, count(*) AS row_count, sum(amount) AS total_amount
+FROM ({REJECTED_TRANSACTIONS_SQL})
+WHERE reasons = ['type_unknown'] AND upper(trim(type, ' ')) IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
+GROUP BY type
+"""
+
+
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transform.snapshot_rows(catalog.landing(spark, tables_dir))
 
@@ -325,3 +333,8 @@ def heavy_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.stratified_sample(transform.valid_rows(catalog.landing(spark, tables_dir)), 0.01)
+
+
+def type_repair_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows rejected only for the type's case or padding, by stored type text."""
+    return quality.type_repair_candidates(catalog.landing(spark, tables_dir))

@@ -23,6 +23,7 @@ CASES = [
     (inc.late_rows, inc.LATE_ROWS_SQL),
     (inc.batch_summary, inc.BATCH_SUMMARY_SQL),
     (inc.reconcile_targets, inc.RECONCILE_TARGETS_SQL),
+    (inc.late_row_backfill, inc.LATE_ROW_BACKFILL_SQL),
 ]
 
 

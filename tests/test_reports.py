@@ -32,6 +32,7 @@ CASES = [
     (reports.landing_constraint_violations, reports.LANDING_CONSTRAINT_VIOLATIONS_SQL),
     (reports.duplicate_transactions, reports.DUPLICATE_TRANSACTIONS_SQL),
     (reports.dedup_landing, reports.DEDUP_LANDING_SQL),
+    (reports.type_repair_candidates, reports.TYPE_REPAIR_CANDIDATES_SQL),
     (snapshot.full_snapshot, reports.SNAPSHOT_ROWS_SQL),
     (snapshot.reprocess_largest_batch, reports.SNAPSHOT_ROWS_SQL),
 ]
