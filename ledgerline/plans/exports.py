@@ -37,7 +37,7 @@ def raw_row_slice(
     return raw_ops.row_slice(catalog.raw_lines(spark, tables_dir), offset, limit)
 
 
-# Reference SQL: the parsing rules written as DuckDB expressions.
+# SQL statements of the results: the parsing rules written as DuckDB expressions.
 _NUMBER_SQL = NUMBER_PATTERN.strip("^$").replace(r"\.", "[.]")
 _NA_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 

@@ -113,6 +113,8 @@ class RunStateTable:
         idempotent), so a retried merge is safe.
         """
         incoming = materialize(self._bucketed(state))
+        # At most one row per bucket: a bounded broadcast that lets the
+        # scan of the stored state skip untouched bucket partitions.
         touched = incoming.select(BUCKET_COLUMN).distinct()
         previous = self.stored().join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
         merged = runs.merge_states(previous.drop(BUCKET_COLUMN), incoming.drop(BUCKET_COLUMN))
@@ -212,7 +214,7 @@ def tracked_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_lookup(log.events(), run_id)
 
 
-# Reference SQL over the run event log registered as ``job_events``.
+# SQL statements of the results over the run event log registered as ``job_events``.
 RUN_STATE_CTES_SQL = """
 e AS (SELECT DISTINCT * FROM job_events),
 first_e AS (SELECT id, job_type, event_at FROM e QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),

@@ -279,7 +279,7 @@ def mark_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mark_history_rows(catalog.marks(spark, tables_dir))
 
 
-# Reference SQL for the jobs above, over tables registered under their names.
+# SQL statements of the results for the jobs above, over tables registered under their names.
 # The valid-row predicate and the snapshot rows are shared with the reports.
 _STEP_MARK_VALUE_SQL = (
     "(SELECT CAST(arg_max(value, seq) AS BIGINT) FROM cursor_marks WHERE name = 'txn_step_mark')"

@@ -26,12 +26,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, job, sql):
+def test_matches_sql_statement(spark, job, sql):
     assert_same_rows(job(spark, SCALE), SCALE, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[job.__name__ for job, _ in CASES[:4]])
-def test_odd_rows_match_reference_sql(spark, job, sql):
+def test_odd_rows_match_sql_statement(spark, job, sql):
     assert_same_rows(job(spark, tables("odd")), tables("odd"), sql)
 
 

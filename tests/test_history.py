@@ -1,4 +1,4 @@
-"""Run-history views against their reference SQL, plus hand-built runs."""
+"""Run-history views against SQL statements of their results, plus hand-built runs."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, job, sql):
+def test_matches_sql_statement(spark, job, sql):
     assert_same_rows(job(spark, SCALE), SCALE, sql)
 
 

@@ -1,4 +1,4 @@
-"""Marks, incremental loads and load replay against their reference SQL."""
+"""Marks, incremental loads and load replay against SQL statements of their results."""
 
 from __future__ import annotations
 
@@ -28,5 +28,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, job, sql):
+def test_matches_sql_statement(spark, job, sql):
     assert_same_rows(job(spark, SCALE), SCALE, sql)

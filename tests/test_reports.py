@@ -1,4 +1,4 @@
-"""Report queries against their reference SQL on the sf0.01 tables."""
+"""Report queries against SQL statements of their results on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, job, sql):
+def test_matches_sql_statement(spark, job, sql):
     assert_same_rows(job(spark, SCALE), SCALE, sql)
 
 
