@@ -2,8 +2,9 @@
 
 A table is a folder. A plain Parquet folder is read as it is. A table that is
 *replaced* keeps each full write in its own version folder
-(``v-<millis>-<random>``); Spark writes ``_SUCCESS`` into a folder only when
-its write job commits, so readers take the newest committed version. A
+(``v-<sequence>-<random>``, the sequence one above any existing version);
+Spark writes ``_SUCCESS`` into a folder only when its write job commits, so
+readers take the committed version with the highest sequence. A
 replacement that fails half-way therefore leaves the previous version
 readable, and a replacement never has to delete the data it supersedes.
 Old versions stay until an operator archives them.
@@ -15,7 +16,6 @@ which touches only the partitions present in the written DataFrame.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
+def _version_number(name: str) -> int:
+    return int(name[len(VERSION_PREFIX):].split("-", 1)[0])
+
+
+def _versions(spark: SparkSession, path: str, committed_only: bool) -> list[str]:
+    """Version folder names of the table, oldest first."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return []
@@ -45,9 +50,13 @@ def _committed_versions(spark: SparkSession, path: str) -> list[str]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
+            if not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
                 names.append(name)
-    return sorted(names)
+    return sorted(names, key=_version_number)
+
+
+def _committed_versions(spark: SparkSession, path: str) -> list[str]:
+    return _versions(spark, path, committed_only=True)
 
 
 def live_folder(spark: SparkSession, path: str) -> str:
@@ -57,23 +66,6 @@ def live_folder(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/{versions[-1]}" if versions else path
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    folder = live_folder(spark, path)
-    return path_exists(spark, folder) and (
-        folder != path or path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}") or _has_data(spark, path)
-    )
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(
-        not s.getPath().getName().startswith(("_", "."))
-        for s in fs.listStatus(hpath)
-    )
-
-
 def read_table(
     spark: SparkSession,
     path: str,
@@ -105,7 +97,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     The rows go to a new version folder and become visible only when the
     write job commits, so a failure leaves the previous contents in place.
     """
-    version = f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    spark = df.sparkSession
+    existing = _versions(spark, path, committed_only=False)
+    number = (_version_number(existing[-1]) + 1) if existing else 1
+    version = f"{VERSION_PREFIX}{number:012d}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
