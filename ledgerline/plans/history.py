@@ -117,8 +117,16 @@ class RunStateTable:
         # scan of the stored state skip untouched bucket partitions.
         touched = incoming.select(BUCKET_COLUMN).distinct()
         previous = self.stored().join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-        merged = runs.merge_states(previous.drop(BUCKET_COLUMN), incoming.drop(BUCKET_COLUMN))
-        replace_partitions(materialize(self._bucketed(merged)), self.path, [BUCKET_COLUMN])
+        # Shuffle by bucket only: the merge aggregation needs no further
+        # exchange, and each task writes whole buckets (one file each)
+        # instead of every task writing a file into every bucket.
+        merged = (
+            previous.unionByName(incoming)
+            .repartition(self.buckets, BUCKET_COLUMN)
+            .groupBy(BUCKET_COLUMN, "id")
+            .agg(*runs.merge_aggregates())
+        )
+        replace_partitions(materialize(merged), self.path, [BUCKET_COLUMN])
 
     def merge_events(self, events: DataFrame) -> None:
         self.merge_state(runs.partial_state(events))
