@@ -43,10 +43,16 @@ class IngestResult:
 
 
 def read_exports(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """All CSV exports under ``path``, every field as text."""
+    """All CSV exports under ``path``, every field as text.
+
+    Every file's header is checked against the first file's (letter case
+    aside), so a file with columns in another order fails the read instead
+    of shifting values into the wrong columns.
+    """
     return (
         spark.read.options(
             header=True,
+            enforceSchema=False,
             recursiveFileLookup=True,
             pathGlobFilter=pattern,
             inferSchema=False,

@@ -78,3 +78,12 @@ def test_missing_names_become_nan(spark, workdir):
     result = ingest.ingest_exports(spark, root, os.path.join(workdir, "l"), "replace")
     names = [r["nameorig"] for r in result.loaded.orderBy("id").collect()]
     assert names == ["nan", "nan", " C9 "]
+
+
+def test_reordered_header_fails(spark, workdir):
+    root = os.path.join(workdir, "reordered")
+    _write(root, "a.csv", [_line(1)])
+    swapped = HEADER.replace("Step,TYPE", "TYPE,Step")
+    _write(root, "b.csv", ["PAYMENT,2,2.5,C1,100,90,M1,0,10,0,0,x\n"], header=swapped)
+    with pytest.raises(Exception):
+        ingest.ingest_exports(spark, root, os.path.join(workdir, "l"), "replace")
