@@ -145,6 +145,7 @@ def run_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_run_id(spark: SparkSession, tables_dir: str) -> str:
+    """The smallest run id in the event log."""
     return catalog.run_events(spark, tables_dir).agg(F.min("id")).first()[0]
 
 
@@ -165,10 +166,12 @@ def all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job type: runs by final state, and duration and row totals of successful runs."""
     return runs.duration_stats(_state_rows(spark, tables_dir))
 
 
 def failed_run_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed runs grouped by the first line of their error message, with the latest failure."""
     return runs.failed_run_errors(_state_rows(spark, tables_dir))
 
 
@@ -182,6 +185,7 @@ def stuck_runs(spark: SparkSession, tables_dir: str, minutes: int = 60) -> DataF
 
 
 def runs_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs per calendar day of their first event, job type and final state."""
     return runs.runs_per_day(runs.partial_state(catalog.run_events(spark, tables_dir)))
 
 

@@ -252,86 +252,107 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows and money per simulated day and amount category."""
     return analytics.daily_category_totals(_snapshot(spark, tables_dir))
 
 
 def hourly_type_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows, money and fraud cases per hour of day (all days together) and type."""
     return analytics.hourly_type_volume(_snapshot(spark, tables_dir))
 
 
 def fraud_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of published rows labelled fraud, and their money, per transaction type."""
     return analytics.fraud_rate_by_type(_snapshot(spark, tables_dir))
 
 
 def fraud_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of published rows labelled fraud per amount category."""
     return analytics.fraud_rate_by_category(_snapshot(spark, tables_dir))
 
 
 def flag_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows and money per pair of fraud label and source-system fraud flag."""
     return analytics.flag_confusion(_snapshot(spark, tables_dir))
 
 
 def account_outflow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each originating account sends in published rows, with its first and last step."""
     return analytics.account_outflow_totals(_snapshot(spark, tables_dir))
 
 
 def top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 destination accounts receiving the most money in published rows, numbered."""
     return analytics.top_destinations(_snapshot(spark, tables_dir))
 
 
 def destination_inflow_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money received per destination account and day, including the very large payees."""
     return analytics.destination_inflow_daily(_snapshot(spark, tables_dir))
 
 
 def account_daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net daily balance movement of every account over both the sending and receiving side."""
     return analytics.account_daily_net(_snapshot(spark, tables_dir))
 
 
 def new_accounts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Originating accounts counted on the day of their first published transaction."""
     return analytics.new_accounts_per_day(_snapshot(spark, tables_dir))
 
 
 def step_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly steps between 0 and the last published step without any published transaction."""
     return analytics.step_gaps(_snapshot(spark, tables_dir))
 
 
 def drained_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid transfers and cash-outs that move the origin's whole positive balance."""
     return quality.drained_accounts(catalog.landing(spark, tables_dir))
 
 
 def balance_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows whose origin balance does not move by the amount, with the difference."""
     return quality.balance_mismatch(catalog.landing(spark, tables_dir))
 
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the landing table and rows its snapshot would publish, as the post-load check."""
     return quality.table_counts(catalog.landing(spark, tables_dir))
 
 
 def rows_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows per load batch, largest first, as the ingest report prints them."""
     return quality.rows_by_batch(catalog.landing(spark, tables_dir))
 
 
 def landing_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows missing a required value or holding an over-long string, with the columns at fault."""
     return quality.constraint_violations(catalog.landing(spark, tables_dir))
 
 
 def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions stored more than once under different ids, with all their ids."""
     return quality.duplicate_groups(catalog.landing(spark, tables_dir))
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sending accounts per day (HyperLogLog++, 1% relative error)."""
     return sketches.approx_distinct_senders_daily(_snapshot(spark, tables_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of published amounts per type."""
     return sketches.approx_amount_quantiles(_snapshot(spark, tables_dir))
 
 
 def heavy_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination accounts receiving at least 1% of published rows: the keys to salt or split."""
     return sketches.heavy_keys(_snapshot(spark, tables_dir), "namedest", 0.01)
 
 
 def sample_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample of valid landing rows, stratified by type."""
     return sketches.stratified_sample(transform.valid_rows(catalog.landing(spark, tables_dir)), 0.01)
 
 

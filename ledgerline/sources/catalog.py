@@ -20,24 +20,30 @@ MARKS = "cursor_marks"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the named table file in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The named table as stored."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed landing table (``txn_landing``)."""
     return spark.read.schema(LANDING_SCHEMA).parquet(table_path(tables_dir, LANDING))
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw export lines (``txn_raw``), every field as text."""
     return load(spark, tables_dir, RAW)
 
 
 def run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run history events (``job_events``)."""
     return spark.read.schema(RUN_EVENT_SCHEMA).parquet(table_path(tables_dir, RUN_EVENTS))
 
 
 def marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved high-water marks (``cursor_marks``)."""
     return spark.read.schema(MARK_SCHEMA).parquet(table_path(tables_dir, MARKS))
