@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.schema import MARK_SCHEMA
-from ledgerline.sources.tables import append_table, read_table
+from ledgerline.sources.tables import append_table, compact_table, read_table
 
 MARK_TYPE = "column_int"
 
@@ -79,6 +79,7 @@ class MarkStore:
         self.path = path
 
     def saves(self) -> DataFrame:
+        """Every save, in no particular order (``seq`` orders them)."""
         return read_table(self.spark, self.path, MARK_SCHEMA)
 
     def lookup(self, name: str) -> tuple[int | None, int]:
@@ -114,6 +115,10 @@ class MarkStore:
         """Append prepared save rows (the mark schema) in one write."""
         append_table(saves.select(*MARK_SCHEMA.fieldNames()), self.path)
 
+    def compact(self, files: int = 1) -> None:
+        """Gather the saves, one small file each, into ``files`` files."""
+        compact_table(self.spark, self.path, MARK_SCHEMA, files)
+
 
 def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -26,7 +26,7 @@ from ledgerline.plans.snapshot import SNAPSHOT_TABLE, RunMetrics, elapsed_since,
 from ledgerline.schema import RUN_EVENT_SCHEMA, STEP_MARK
 from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
-from ledgerline.sources.tables import append_table, read_table, replace_partitions
+from ledgerline.sources.tables import append_table, compact_table, read_table, replace_partitions
 
 BUCKET_COLUMN = "bucket"
 DEFAULT_BUCKETS = 64
@@ -58,8 +58,13 @@ class RunLog:
         append_table(self.spark.createDataFrame([row], RUN_EVENT_SCHEMA).coalesce(1), self.path)
 
     def events(self) -> DataFrame:
+        """Every recorded event."""
         return read_table(self.spark, self.path, RUN_EVENT_SCHEMA)
 
+    def compact(self, files: int = 1) -> None:
+        """Gather the events, one small file each, into ``files`` files."""
+        compact_table(self.spark, self.path, RUN_EVENT_SCHEMA, files)
+
 
 def run_tracked(log: RunLog, job_type: str, work: Callable[[], RunMetrics]) -> str:
     """Run ``work`` as a tracked job; returns the new run id.

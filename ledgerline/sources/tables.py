@@ -129,3 +129,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(live_folder(df.sparkSession, path))
     )
+
+
+def compact_table(spark: SparkSession, path: str, schema: T.StructType, files: int = 1) -> str:
+    """Rewrite an append-only table's current rows into ``files`` files.
+
+    Tables that grow one small append at a time (run events, mark saves)
+    gain a file per append; compaction publishes their rows as a new
+    version, into which later appends go. Earlier files are left in place
+    and are no longer read.
+    """
+    rows = read_table(spark, path, schema)
+    return replace_table(rows.coalesce(files), path)

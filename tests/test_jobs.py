@@ -122,3 +122,13 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark):
     for df in (snap, reports.daily_category_totals(spark, SCALE), runs.run_state(history.catalog.run_events(spark, SCALE))):
         text = _plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_compaction_keeps_rows_and_later_appends(spark, workdir):
+    log = history.RunLog(spark, f"{workdir}/events")
+    for seq, status in enumerate(["queued", "running"]):
+        log.record("r" * 36, seq, "full", status)
+    log.compact()
+    log.record("r" * 36, 2, "full", "success", rows_read=1, rows_written=1)
+    state = runs.run_state(log.events()).first()
+    assert log.events().count() == 3 and state["status"] == "success"
