@@ -95,11 +95,28 @@ def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataF
     return reached.select("node", F.col("hops").cast("int").alias("hops"))
 
 
+def hot_key_fan_out(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """(key, fan) for keys holding more than their share of ``df``'s rows.
+
+    A key with ``n`` rows is split into ``ceil(n / target)`` pieces, where
+    ``target`` is half a partition's fair share. Since the counts add up to
+    the row total, fewer than ``2 * parts`` keys can qualify: the table has
+    a proven size bound and is safe to broadcast.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = df.count()
+    target = max(1, total // (2 * parts))
+    return counts.where(F.col("n") > F.lit(target)).select(
+        key, F.ceil(F.col("n") / F.lit(target)).cast("int").alias("fan")
+    )
+
+
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
     max_rounds: int = 500,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """(node, rank) for ``edges(src, dst, weight)``; ranks sum to 1.
 
@@ -107,16 +124,26 @@ def weighted_pagerank(
     the rank held by nodes without outgoing weight. Power iteration until
     the largest relative change of a rank is below ``tolerance``; the
     remaining error is then below tolerance * d / (1 - d).
+
+    The normalized out-links are partitioned once by (source, piece) and
+    kept, so rounds join ranks to them without shuffling the edges again.
+    A source with very many out-links is split into pieces (by a hash of the
+    destination) and its rank is replicated to each piece, so no task holds
+    a hot source's edges alone.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    # Normalized out-links, hash-partitioned by source and kept: each round
-    # joins ranks to them without shuffling the edges again.
-    links = materialize(
+    normalized = materialize(
         weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).cast("double").alias("p"))
-        .repartition(parts, "src")
+    )
+    fan = F.broadcast(materialize(hot_key_fan_out(normalized, "src", parts)))
+    links = materialize(
+        normalized.join(fan, "src", "left")
+        .withColumn("piece", F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int"))
+        .select("src", "piece", "dst", "p")
+        .repartition(parts, "src", "piece")
     )
     nodes = materialize(
         weights.select(F.col("src").alias("node"))
@@ -131,31 +158,41 @@ def weighted_pagerank(
         return spark.createDataFrame([], "node string, rank double")
     ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    held = None
+    for round_no in range(1, max_rounds + 1):
+        pieces = (
+            ranks.select(F.col("node").alias("src"), "rank")
+            .join(fan, "src", "left")
+            .select("src", "rank", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("fan"), F.lit(1)) - 1)).alias("piece"))
+        )
         inflow = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            links.join(pieces, ["src", "piece"])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        updated = materialize(
-            nodes.join(inflow, nodes["node"] == inflow["dst"], "left").select(
-                "node",
-                "dangling",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))
-                ).alias("rank"),
-            )
-        )
-        stats = (
-            updated.join(ranks.select("node", F.col("rank").alias("previous")), "node")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),
-                F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
-            )
-            .first()
+        # Each row keeps its previous rank, so the convergence figures come
+        # from the new table alone, without joining the previous round.
+        updated = ranks.join(inflow, ranks["node"] == inflow["dst"], "left").select(
+            "node",
+            "dangling",
+            (
+                F.lit((1 - damping) / n)
+                + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))
+            ).alias("rank"),
+            F.col("rank").alias("previous"),
         )
-        ranks, dangling = updated, stats["dangling"] or 0.0
+        # Ranks stay in executor memory between rounds; every few rounds they
+        # are checkpointed to the shared folder, which bounds the lineage a
+        # lost executor would recompute.
+        updated = materialize(updated) if round_no % checkpoint_every == 0 else updated.persist()
+        stats = updated.agg(
+            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
+        ).first()
+        if held is not None:
+            held.unpersist()
+        held = updated
+        ranks, dangling = updated.drop("previous"), stats["dangling"] or 0.0
         if stats["change"] < tolerance:
             break
     return ranks.select("node", "rank")

@@ -100,3 +100,30 @@ def test_segments_cover_every_sender(spark):
     snapshot = transform.snapshot_rows(spark.read.schema(LANDING_SCHEMA).parquet(f"{SCALE}/txn_landing.parquet"))
     assert segments.count() == snapshot.select("nameorig").distinct().count()
     assert segments.select("segment").distinct().count() > 1
+
+
+def test_rank_with_a_hot_source(spark):
+    # one account sends to 400 others; the rest form a small ring
+    edges = [("HUB", f"D{i:03d}", 1.0 + i % 7) for i in range(400)] + [("A", "B", 2.0), ("B", "C", 1.0), ("C", "A", 4.0)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight double")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        assert graph.hot_key_fan_out(df, "src", 4).first()["fan"] > 1
+        got = {r["node"]: r["rank"] for r in graph.weighted_pagerank(df, tolerance=1e-7).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    index = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    out = {}
+    for a, _, w in edges:
+        out[a] = out.get(a, 0.0) + w
+    r = np.full(n, 1.0 / n)
+    for _ in range(500):
+        nxt = np.zeros(n)
+        for a, b, w in edges:
+            nxt[index[b]] += r[index[a]] * w / out[a]
+        dangling = sum(r[index[v]] for v in nodes if v not in out)
+        r = 0.15 / n + 0.85 * (nxt + dangling / n)
+    assert max(abs(got[v] - r[index[v]]) / r[index[v]] for v in nodes) < 1e-5
