@@ -1,0 +1 @@
+"""Column expressions: validity rules, derived columns and lenient text parsing."""

@@ -1,0 +1 @@
+"""DataFrame operators: transforms, reports, marks, loads, run history, graphs, models."""
