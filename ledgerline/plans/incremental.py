@@ -170,6 +170,8 @@ def backfill_late_rows(
     )
     replace_partitions(late, target, [INCREMENT_COLUMN])
     rows = int(written_obs.get.get("rows", 0) or 0)
+    if rows == 0:
+        return IncrementalResult(0, 0, mark, mark, None, elapsed_since(start))
     store.save(mark_name, mark, seq, entity, "step", description="late-row backfill")
     return IncrementalResult(rows, rows, mark, mark, seq, elapsed_since(start))
 

@@ -132,3 +132,10 @@ def test_compaction_keeps_rows_and_later_appends(spark, workdir):
     log.record("r" * 36, 2, "full", "success", rows_read=1, rows_written=1)
     state = runs.run_state(log.events()).first()
     assert log.events().count() == 3 and state["status"] == "success"
+
+
+def test_empty_source_publishes_an_empty_snapshot(spark, workdir):
+    empty = spark.createDataFrame([], LANDING_SCHEMA)
+    metrics = snapshot.publish_snapshot(empty, f"{workdir}/snap")
+    assert (metrics.rows_read, metrics.rows_written) == (0, 0)
+    assert read_table(spark, f"{workdir}/snap").count() == 0
