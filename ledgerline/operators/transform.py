@@ -54,3 +54,18 @@ def reject_reason_counts(landing: DataFrame, types: list[str] | None = None) ->
     return totals.unpivot([], names, "reason", "row_count").select(
         "reason", F.col("row_count").cast("bigint").alias("row_count")
     )
+
+
+def reject_reasons_by_batch(landing: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Rows per (load batch, broken rule), plus each batch's valid rows.
+
+    Every row yields its broken rule names, or ``'valid'``, through one
+    ``explode``; only pairs that occur are listed. The null batch is one
+    batch.
+    """
+    reasons = F.when(is_valid(types), F.array(F.lit("valid"))).otherwise(broken_rules(types))
+    return (
+        landing.select("batch_id", F.explode(reasons).alias("reason"))
+        .groupBy("batch_id", "reason")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )

@@ -203,6 +203,14 @@ SELECT 'valid', (SELECT count(*) FROM txn_landing WHERE {VALID_ROW_SQL})
 """
 
 
+REJECT_REASONS_BY_BATCH_SQL = f"""
+SELECT batch_id, reason, count(*) AS row_count FROM (
+  SELECT batch_id, unnest(reasons) AS reason FROM ({REJECTED_TRANSACTIONS_SQL})
+  UNION ALL
+  SELECT batch_id, 'valid' FROM txn_landing WHERE {VALID_ROW_SQL})
+GROUP BY batch_id, reason
+"""
+
 TYPE_REPAIR_CANDIDATES_SQL = f"""
 SELECT type, upper(trim(type, ' ')) AS repaired_type, count(*) AS row_count, sum(amount) AS total_amount
 FROM ({REJECTED_TRANSACTIONS_SQL})
@@ -359,3 +367,8 @@ def sample_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def type_repair_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows rejected only for the type's case or padding, by stored type text."""
     return quality.type_repair_candidates(catalog.landing(spark, tables_dir))
+
+
+def reject_reasons_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows per load batch and broken rule, and each batch's valid rows."""
+    return transform.reject_reasons_by_batch(catalog.landing(spark, tables_dir))

@@ -33,6 +33,7 @@ CASES = [
     (reports.duplicate_transactions, reports.DUPLICATE_TRANSACTIONS_SQL),
     (reports.dedup_landing, reports.DEDUP_LANDING_SQL),
     (reports.type_repair_candidates, reports.TYPE_REPAIR_CANDIDATES_SQL),
+    (reports.reject_reasons_by_batch, reports.REJECT_REASONS_BY_BATCH_SQL),
     (snapshot.full_snapshot, reports.SNAPSHOT_ROWS_SQL),
     (snapshot.reprocess_largest_batch, reports.SNAPSHOT_ROWS_SQL),
 ]
