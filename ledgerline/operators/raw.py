@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import coerce
+from ledgerline.operators.bounded import small_side
 from ledgerline.operators.ordinal import with_positions
 from ledgerline.schema import DATA_COLUMNS, INT_COLUMNS, MONEY_COLUMNS, NAME_MAX_CHARS, TYPE_MAX_CHARS
 
@@ -109,14 +110,33 @@ def slice_bounds(offset: int = 0, limit: int | None = 100000) -> tuple[int, int
 def row_slice(raw: DataFrame, offset: int = 0, limit: int | None = 100000) -> DataFrame:
     """Lines at positions offset+1..offset+limit in (file, line) order.
 
-    Fails when the slice holds no line.
+    Only files overlapping the window are ordered: per-file line counts (one
+    row per file) give each file's first position, the files whose lines
+    cross the window are kept, and their lines are numbered and offset by
+    the lines of all earlier files. A slice therefore costs one aggregation
+    over the table plus the ordering of the few files it touches. Fails
+    when the slice holds no line.
     """
     low, high = slice_bounds(offset, limit)
-    numbered = with_positions(raw, [F.col("source_file").asc(), F.col("line_no").asc()])
-    cond = F.col("position") > F.lit(low)
+    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("__lines"))
+    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_file.select(
+        "source_file", "__lines", F.coalesce(F.sum("__lines").over(before), F.lit(0)).alias("__start")
+    )
+    overlap = F.col("__start") + F.col("__lines") > F.lit(low)
+    if high is not None:
+        overlap = overlap & (F.col("__start") < F.lit(high))
+    touched = small_side(starts.where(overlap).select("source_file", "__start"))
+    first = touched.agg(F.min("__start")).first()[0]
+    if first is None:
+        raise ValueError(f"no export line after position {low}")
+    candidates = raw.join(touched.select("source_file"), "source_file", "left_semi")
+    numbered = with_positions(candidates, [F.col("source_file").asc(), F.col("line_no").asc()], "__local")
+    position = F.col("__local") + F.lit(int(first))
+    cond = position > F.lit(low)
     if high is not None:
-        cond = cond & (F.col("position") <= F.lit(high))
-    result = numbered.where(cond).select("position", *raw.columns)
+        cond = cond & (position <= F.lit(high))
+    result = numbered.where(cond).select(position.alias("position"), *raw.columns)
     if result.isEmpty():
         raise ValueError(f"no export line after position {low}")
     return result
