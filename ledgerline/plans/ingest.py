@@ -22,10 +22,11 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ordinal import with_file_ordinals
+from ledgerline.operators.bounded import small_side
+from ledgerline.operators.ordinal import file_split_columns, with_file_ordinals
 from ledgerline.operators.quality import rows_by_batch
 from ledgerline.operators.raw import lower_case_columns, slice_bounds, typed_columns
 from ledgerline.schema import DATA_COLUMNS, LANDING_COLUMNS, LANDING_SCHEMA
@@ -42,6 +43,18 @@ class IngestResult:
     loaded: DataFrame
 
 
+CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "inferSchema": False,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "mode": "FAILFAST",
+}
+
+
 def read_exports(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """All CSV exports under ``path``, every field as text.
 
@@ -49,21 +62,11 @@ def read_exports(spark: SparkSession, path: str, pattern: str = "*.csv") -> Data
     aside), so a file with columns in another order fails the read instead
     of shifting values into the wrong columns.
     """
-    return (
-        spark.read.options(
-            header=True,
-            enforceSchema=False,
-            recursiveFileLookup=True,
-            pathGlobFilter=pattern,
-            inferSchema=False,
-            quote='"',
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            mode="FAILFAST",
-        )
-        .csv(path)
-    )
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **CSV_OPTIONS).csv(path)
+
+
+def _read_csv(spark: SparkSession, files: list[str]) -> DataFrame:
+    return spark.read.options(**CSV_OPTIONS).csv(files)
 
 
 def require_columns(columns: list[str]) -> None:
@@ -73,6 +76,39 @@ def require_columns(columns: list[str]) -> None:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
+def _number_lines(
+    spark: SparkSession, scan: DataFrame, exports_path: str, low: int, high: int | None
+) -> tuple[DataFrame, int]:
+    """Lines with their 1-based ``ordinal`` in (path, line) order, and the total.
+
+    Loading everything numbers the whole scan from its splits. A slice
+    first counts lines per file (one row per file), keeps the files whose
+    lines cross the slice, and numbers only their lines, offset by the
+    lines of all earlier files, so the files outside the slice are parsed
+    once rather than twice.
+    """
+    if low == 0 and high is None:
+        return with_file_ordinals(scan, "ordinal")
+    located = scan.select(F.col("_metadata.file_path").alias("__uri"), *file_split_columns())
+    per_file = located.groupBy("__uri", "__path").agg(F.count(F.lit(1)).alias("__lines"))
+    before = Window.orderBy("__path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = small_side(
+        per_file.select("__uri", "__lines", F.coalesce(F.sum("__lines").over(before), F.lit(0)).alias("__start"))
+    )
+    total = int(starts.agg(F.sum("__lines")).first()[0] or 0)
+    overlap = F.col("__start") + F.col("__lines") > F.lit(low)
+    if high is not None:
+        overlap = overlap & (F.col("__start") < F.lit(high))
+    touched = starts.where(overlap).select("__uri", "__start").collect()
+    if not touched:
+        return scan.limit(0).withColumn("ordinal", F.lit(0).cast("bigint")), total
+    first = min(r["__start"] for r in touched)
+    subset = _read_csv(spark, [r["__uri"] for r in touched])
+    require_columns([c.lower() for c in subset.columns])
+    numbered, _ = with_file_ordinals(subset, "ordinal")
+    return numbered.withColumn("ordinal", F.col("ordinal") + F.lit(int(first))), total
+
+
 def _current_max_id(spark: SparkSession, landing_path: str) -> int:
     if not path_exists(spark, landing_path):
         return 0
@@ -100,8 +136,8 @@ def ingest_exports(
         raise ValueError(f"no CSV export found under {exports_path}")
     require_columns([c.lower() for c in scan.columns])
 
-    numbered, total = with_file_ordinals(scan, "ordinal")
     low, high = slice_bounds(offset, limit)
+    numbered, total = _number_lines(spark, scan, exports_path, low, high)
     if total <= low or (high is not None and high <= low):
         raise ValueError(f"no export line in the slice after line {low} of {total}")
     base = _current_max_id(spark, landing_path) if mode == "append" else 0

@@ -87,3 +87,10 @@ def test_reordered_header_fails(spark, workdir):
     _write(root, "b.csv", ["PAYMENT,2,2.5,C1,100,90,M1,0,10,0,0,x\n"], header=swapped)
     with pytest.raises(Exception):
         ingest.ingest_exports(spark, root, os.path.join(workdir, "l"), "replace")
+
+
+def test_slice_inside_a_later_file(spark, workdir, exports):
+    # lines in path order: a/part1.csv steps 1,2,3,4,5,5 then b/part2.csv steps 6,7,8
+    result = ingest.ingest_exports(spark, exports, os.path.join(workdir, "l"), "replace", offset=7, limit=2)
+    assert sorted((r["id"], r["step"]) for r in result.loaded.collect()) == [(1, 7), (2, 8)]
+    assert result.rows_loaded == 2
