@@ -51,6 +51,23 @@ def duplicate_groups(landing: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_members(landing: DataFrame) -> DataFrame:
+    """Long form of ``duplicate_groups``: one (first_id, id) row per copy.
+
+    Group sizes are counted with map-side partial aggregation, and only
+    groups with copies are joined back (null-safe on the eleven columns), so
+    no group's ids are ever gathered into one row; a very large group is a
+    skewed join key that adaptive execution splits.
+    """
+    groups = (
+        landing.groupBy(*DATA_COLUMNS)
+        .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    on = [landing[c].eqNullSafe(groups[c]) for c in DATA_COLUMNS]
+    return landing.join(groups, on).select("first_id", landing["id"].alias("id"))
+
+
 def dedup_transactions(landing: DataFrame) -> DataFrame:
     """One row per distinct transaction: the first loaded copy, unchanged.
 

@@ -8,7 +8,7 @@ import pytest
 from conftest import tables
 from pyspark.sql import functions as F
 
-from ledgerline.operators import runs, sketches, transform
+from ledgerline.operators import quality, runs, sketches, transform
 from ledgerline.plans import history, incremental, reports, snapshot
 from ledgerline.plans.snapshot import RunMetrics
 from ledgerline.schema import LANDING_SCHEMA
@@ -139,3 +139,12 @@ def test_empty_source_publishes_an_empty_snapshot(spark, workdir):
     metrics = snapshot.publish_snapshot(empty, f"{workdir}/snap")
     assert (metrics.rows_read, metrics.rows_written) == (0, 0)
     assert read_table(spark, f"{workdir}/snap").count() == 0
+
+
+def test_duplicate_long_form_matches_groups(spark):
+    landing = _landing(spark)
+    groups = {r["first_id"]: sorted(r["ids"]) for r in quality.duplicate_groups(landing).collect()}
+    members = {}
+    for r in quality.duplicate_members(landing).collect():
+        members.setdefault(r["first_id"], []).append(r["id"])
+    assert groups == {k: sorted(v) for k, v in members.items()}
