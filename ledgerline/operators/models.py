@@ -59,7 +59,7 @@ def fraud_pipeline(seed: int = 7) -> Pipeline:
             OneHotEncoder(inputCols=["type_ix", "category_ix"], outputCols=["type_vec", "category_vec"]),
             VectorAssembler(inputCols=[*feature_cols, "type_vec", "category_vec"], outputCol="features",
                             handleInvalid="keep"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed),
         ]
     )
 
