@@ -51,6 +51,8 @@ def transaction_features(snapshot: DataFrame) -> DataFrame:
 
 
 def fraud_pipeline(seed: int = 7) -> Pipeline:
+    """Type and category one-hot encoded, numeric features assembled, then
+    gradient-boosted trees (20 rounds, depth 5)."""
     feature_cols = [f"f_{c}" for c in NUMERIC_FEATURES] + ["f_residual_orig", "f_residual_dest", "f_drained"]
     return Pipeline(
         stages=[
