@@ -8,7 +8,7 @@ import pytest
 from conftest import tables
 from pyspark.sql import functions as F
 
-from ledgerline.operators import quality, runs, sketches, transform
+from ledgerline.operators import quality, runs, transform
 from ledgerline.plans import history, incremental, reports, snapshot
 from ledgerline.plans.snapshot import RunMetrics
 from ledgerline.schema import LANDING_SCHEMA
