@@ -34,6 +34,30 @@ def constraint_violations(
     )
 
 
+def enforce_constraints(
+    rows: DataFrame, type_max: int = TYPE_MAX_CHARS, name_max: int = NAME_MAX_CHARS
+) -> DataFrame:
+    """Typed landing rows, failing the job on a constraint violation.
+
+    A null in a required column or an over-long string raises inside the
+    task that meets it, so a write of the result commits nothing. Rows typed
+    from text by the ingest parser never hold nulls; this guards rows typed
+    elsewhere.
+    """
+    limits = {"type": type_max, "nameorig": name_max, "namedest": name_max}
+    checked = {}
+    for name in DATA_COLUMNS:
+        c = F.col(name)
+        value = F.when(c.isNull(), F.raise_error(F.lit(f"required column {name} is null"))).otherwise(c)
+        if name in limits:
+            value = F.when(
+                F.length(c) > F.lit(limits[name]),
+                F.raise_error(F.lit(f"column {name} is longer than {limits[name]} characters")),
+            ).otherwise(value)
+        checked[name] = value.alias(name)
+    return rows.select(*[checked.get(c, F.col(c)) for c in rows.columns])
+
+
 def duplicate_groups(landing: DataFrame) -> DataFrame:
     """Transactions stored more than once (equal in all eleven data columns).
 

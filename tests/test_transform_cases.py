@@ -5,9 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerline.operators import transform
-from ledgerline.schema import LANDING_SCHEMA
+from ledgerline.operators.quality import enforce_constraints
+from ledgerline.schema import LANDING_COLUMNS, LANDING_SCHEMA
 
 BASE = {
     "id": 1, "step": 1, "type": "PAYMENT", "amount": Decimal("100"), "nameorig": "C1",
@@ -84,3 +86,14 @@ def test_rejected_rows_partition_the_input(landing):
     assert reasons[("nameorig", "  ")] == ["nameorig_blank"]
     counts = {r["reason"]: r["row_count"] for r in transform.reject_reason_counts(landing).collect()}
     assert counts["valid"] == len(kept) and counts["step_negative"] == 1 and len(counts) == 15
+
+
+def test_constraints_fail_on_null_and_long_strings(spark, landing):
+    clean = landing.where("id = 1")
+    assert enforce_constraints(clean).columns == LANDING_COLUMNS
+    assert enforce_constraints(clean).count() == 1
+    with pytest.raises(PySparkException):
+        enforce_constraints(landing).collect()
+    long_type = spark.createDataFrame([tuple(dict(BASE, type="T" * 33)[f.name] for f in LANDING_SCHEMA.fields)], LANDING_SCHEMA)
+    with pytest.raises(PySparkException):
+        enforce_constraints(long_type).collect()
