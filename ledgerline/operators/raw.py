@@ -107,15 +107,41 @@ def slice_bounds(offset: int = 0, limit: int | None = 100000) -> tuple[int, int
     return low, (None if limit is None else low + int(limit))
 
 
+QUANTILE_ACCURACY = 10000
+
+
+def _line_bound(
+    lines: DataFrame, source_file: str, rank: float, size: int, below: bool
+) -> int | None:
+    """A ``line_no`` of one file whose rank is safely below (or above) ``rank``.
+
+    Greenwald-Khanna quantiles place the returned value within
+    ``size / accuracy`` ranks of the target; aiming two such steps away
+    keeps the bound on the safe side, and the caller verifies it exactly.
+    None means no narrowing on that side.
+    """
+    margin = 2.0 * size / QUANTILE_ACCURACY
+    target = (rank - margin) if below else (rank + margin)
+    if target <= 0 or target >= size:
+        return None
+    value = (
+        lines.where(F.col("source_file") == F.lit(source_file))
+        .agg(F.percentile_approx("line_no", target / size, QUANTILE_ACCURACY))
+        .first()[0]
+    )
+    return None if value is None else int(value)
+
+
 def row_slice(raw: DataFrame, offset: int = 0, limit: int | None = 100000) -> DataFrame:
     """Lines at positions offset+1..offset+limit in (file, line) order.
 
-    Only files overlapping the window are ordered: per-file line counts (one
-    row per file) give each file's first position, the files whose lines
-    cross the window are kept, and their lines are numbered and offset by
-    the lines of all earlier files. A slice therefore costs one aggregation
-    over the table plus the ordering of the few files it touches. Fails
-    when the slice holds no line.
+    Only lines near the window are ordered. Per-file line counts (one row
+    per file) give each file's first position; files wholly inside the
+    window are taken whole; in the (at most two) files the window cuts, the
+    cut is located by line number with approximate quantiles and checked
+    with exact counts, so a very large file is narrowed to the lines near
+    the window instead of being sorted. The kept lines are numbered from
+    the position of the first of them. Fails when the slice holds no line.
     """
     low, high = slice_bounds(offset, limit)
     per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("__lines"))
@@ -126,13 +152,49 @@ def row_slice(raw: DataFrame, offset: int = 0, limit: int | None = 100000) -> Da
     overlap = F.col("__start") + F.col("__lines") > F.lit(low)
     if high is not None:
         overlap = overlap & (F.col("__start") < F.lit(high))
-    touched = small_side(starts.where(overlap).select("source_file", "__start"))
-    first = touched.agg(F.min("__start")).first()[0]
-    if first is None:
+    touched = small_side(starts.where(overlap).select("source_file", "__start", "__lines"))
+    ends = touched.agg(
+        F.min_by(F.struct("source_file", "__start", "__lines"), "source_file").alias("first"),
+        F.max_by(F.struct("source_file", "__start", "__lines"), "source_file").alias("last"),
+    ).first()
+    if ends["first"] is None:
         raise ValueError(f"no export line after position {low}")
+    first, last = ends["first"], ends["last"]
+
+    # Lower cut inside the first touched file, upper cut inside the last.
+    origin = int(first["__start"])
+    lower = None
+    if low > first["__start"]:
+        lower = _line_bound(raw, first["source_file"], low - first["__start"], first["__lines"], below=True)
+        if lower is not None:
+            skipped = raw.where(
+                (F.col("source_file") == F.lit(first["source_file"])) & (F.col("line_no") < F.lit(lower))
+            ).count()
+            if skipped <= low - first["__start"]:
+                origin += skipped
+            else:
+                lower = None
+    upper = None
+    if high is not None and high < last["__start"] + last["__lines"]:
+        upper = _line_bound(raw, last["source_file"], high - last["__start"], last["__lines"], below=False)
+        if upper is not None:
+            kept = raw.where(
+                (F.col("source_file") == F.lit(last["source_file"])) & (F.col("line_no") <= F.lit(upper))
+            ).count()
+            if kept < high - last["__start"]:
+                upper = None
+
     candidates = raw.join(touched.select("source_file"), "source_file", "left_semi")
+    if lower is not None:
+        candidates = candidates.where(
+            (F.col("source_file") != F.lit(first["source_file"])) | (F.col("line_no") >= F.lit(lower))
+        )
+    if upper is not None:
+        candidates = candidates.where(
+            (F.col("source_file") != F.lit(last["source_file"])) | (F.col("line_no") <= F.lit(upper))
+        )
     numbered = with_positions(candidates, [F.col("source_file").asc(), F.col("line_no").asc()], "__local")
-    position = F.col("__local") + F.lit(int(first))
+    position = F.col("__local") + F.lit(origin)
     cond = position > F.lit(low)
     if high is not None:
         cond = cond & (position <= F.lit(high))
