@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir
 
-BROADCAST_ROW_LIMIT = 1_000_000
+# Derived rows are small (an id or path and a few numbers), so this keeps a
+# broadcast near 20 MB per executor.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
