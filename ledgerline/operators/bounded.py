@@ -26,7 +26,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize ``df`` and mark it for broadcast if it has few rows."""
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Materialize ``df`` and mark it for broadcast if it has few rows
+    (at most ``max_rows``, by default ``BROADCAST_ROW_LIMIT``)."""
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
     frozen = materialize(df)
-    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+    return F.broadcast(frozen) if frozen.count() <= limit else frozen

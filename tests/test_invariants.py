@@ -7,6 +7,7 @@ import os
 from conftest import tables
 from pyspark.sql import functions as F
 
+from ledgerline.operators import bounded, loads
 from ledgerline.operators import raw as raw_ops
 from ledgerline.operators import transform
 from ledgerline.operators.marks import MarkStore
@@ -76,3 +77,13 @@ def test_row_slices_add_up_to_the_whole(spark):
     second = raw_ops.row_slice(raw, total // 2, None)
     assert first.count() + second.count() == total
     assert first.unionByName(second).drop("position").exceptAll(raw).count() == 0
+
+
+def test_results_do_not_depend_on_broadcasting(spark, monkeypatch):
+    landing = _landing(spark)
+    broadcast = sorted(tuple(r) for r in loads.late_rows(landing).collect())
+    raw = spark.read.parquet(f"{SCALE}/txn_raw.parquet")
+    positions = sorted(tuple(r) for r in raw_ops.row_slice(raw, 100, 300).collect())
+    monkeypatch.setattr(bounded, "BROADCAST_ROW_LIMIT", 0)
+    assert sorted(tuple(r) for r in loads.late_rows(landing).collect()) == broadcast
+    assert sorted(tuple(r) for r in raw_ops.row_slice(raw, 100, 300).collect()) == positions
