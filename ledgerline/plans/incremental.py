@@ -13,6 +13,8 @@ One run:
 
 A run that stops between 3 and 4 leaves the mark and ``seq`` unchanged, so
 the retry rewrites the same partition instead of adding a second copy.
+Runs of one mark must not overlap: the protocol assumes a single writer per
+mark store, as a scheduler running one job at a time provides.
 """
 
 from __future__ import annotations
