@@ -85,6 +85,7 @@ def defaulted_number(c: Column) -> Column:
 
 
 def defaulted_text(c: Column, na_tokens: list[str] | None = None) -> Column:
+    """True when parsing replaces the text by ``'nan'`` (missing or a missing-value token)."""
     tokens = NA_TOKENS if na_tokens is None else na_tokens
     return c.isNull() | c.isin(tokens)
 

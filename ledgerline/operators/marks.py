@@ -19,6 +19,7 @@ MARK_TYPE = "column_int"
 
 
 def mark_value() -> F.Column:
+    """A save's text value read as an integer."""
     return F.col("value").cast("bigint")
 
 
@@ -96,6 +97,7 @@ class MarkStore:
         return self.lookup(name)[0]
 
     def next_seq(self) -> int:
+        """The ``seq`` the next save takes: one above the store's largest."""
         return self.lookup("")[1]
 
     def save(
@@ -108,6 +110,7 @@ class MarkStore:
         description: str = "",
         when: dt.datetime | None = None,
     ) -> None:
+        """Append one save of ``name`` with ``value`` under ``seq``."""
         row = (name, entity, expression, MARK_TYPE, str(value), description, when or _utc_now(), seq)
         append_table(self.spark.createDataFrame([row], MARK_SCHEMA).coalesce(1), self.path)
 

@@ -91,6 +91,7 @@ def run_state(events: DataFrame) -> DataFrame:
 
 
 def check_run_id(run_id: str) -> str:
+    """Reject a run id that is not exactly 36 characters."""
     if not isinstance(run_id, str) or len(run_id) != 36:
         raise ValueError("a run id has exactly 36 characters")
     return run_id
@@ -111,6 +112,7 @@ def _recency() -> Column:
 
 
 def check_page_size(limit: int) -> int:
+    """Reject a history page size outside 1..100."""
     if not isinstance(limit, int) or not 1 <= limit <= 100:
         raise ValueError("limit must be between 1 and 100")
     return limit

@@ -54,6 +54,7 @@ class RunLog:
         rows_written: int | None = None,
         error_text: str | None = None,
     ) -> None:
+        """Append one event of run ``run_id``."""
         row = (run_id, seq, job_type, status, _utc_now(), duration_sec, rows_read, rows_written, error_text)
         append_table(self.spark.createDataFrame([row], RUN_EVENT_SCHEMA).coalesce(1), self.path)
 
@@ -109,6 +110,7 @@ class RunStateTable:
         return state.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int"))
 
     def stored(self) -> DataFrame:
+        """The stored partial states (with their bucket column)."""
         return read_table(self.spark, self.path, self._schema())
 
     def merge_state(self, state: DataFrame) -> None:
@@ -134,9 +136,11 @@ class RunStateTable:
         replace_partitions(materialize(merged), self.path, [BUCKET_COLUMN])
 
     def merge_events(self, events: DataFrame) -> None:
+        """Fold ``events`` and merge their states into the table."""
         self.merge_state(runs.partial_state(events))
 
     def current(self) -> DataFrame:
+        """The nine run-history columns of every stored run."""
         return runs.current_rows(self.stored())
 
 

@@ -52,6 +52,9 @@ TARGET_TABLE = "txn_incremental"
 
 @dataclass(frozen=True)
 class IncrementalResult:
+    """Outcome of one incremental run: counts, marks before and after, and
+    the increment written (None when nothing was written)."""
+
     rows_read: int
     rows_written: int
     old_mark: int | None

@@ -35,6 +35,9 @@ from ledgerline.sources.tables import append_table, path_exists, read_table, rep
 
 @dataclass
 class IngestResult:
+    """Outcome of one load: its batch, rows loaded, first id, the table's
+    total rows, rows per batch, and the loaded rows."""
+
     batch_id: str
     rows_loaded: int
     first_id: int

@@ -26,15 +26,19 @@ SNAPSHOT_TABLE = "txn_snapshot"
 
 @dataclass(frozen=True)
 class RunMetrics:
+    """Rows read, rows written and elapsed seconds of one run."""
+
     rows_read: int
     rows_written: int
     duration_sec: Decimal
 
     def as_row(self) -> tuple:
+        """The metrics as a (rows_read, rows_written, duration_sec) tuple."""
         return (self.rows_read, self.rows_written, self.duration_sec)
 
 
 def elapsed_since(start: float) -> Decimal:
+    """Seconds since ``start`` (a monotonic clock reading), two decimals."""
     return Decimal(str(max(time.monotonic() - start, 0.0))).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
