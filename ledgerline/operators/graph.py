@@ -62,9 +62,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     links = materialize(undirected_edges(edges))
     for _ in range(max_rounds):
         stepped = materialize(_small_star(_large_star(links)))
-        changed = not stepped.join(links, ["hi", "lo"], "left_anti").isEmpty() or not links.join(
-            stepped, ["hi", "lo"], "left_anti"
-        ).isEmpty()
+        # One comparison job: a link present on only one side means change.
+        difference = (
+            stepped.withColumn("__new", F.lit(True))
+            .join(links.withColumn("__old", F.lit(True)), ["hi", "lo"], "full_outer")
+            .where(F.col("__new").isNull() | F.col("__old").isNull())
+        )
+        changed = not difference.isEmpty()
         links = stepped
         if not changed:
             break
