@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import quality, runs, transform
 from ledgerline.plans import history, incremental, reports, snapshot
 from ledgerline.plans.snapshot import RunMetrics
-from ledgerline.schema import LANDING_SCHEMA
+from ledgerline.schema import LANDING_SCHEMA, SNAPSHOT_SCHEMA
 from ledgerline.sources.tables import read_table, replace_table
 
 SCALE = tables("sf0.01")
@@ -148,3 +148,12 @@ def test_duplicate_long_form_matches_groups(spark):
     for r in quality.duplicate_members(landing).collect():
         members.setdefault(r["first_id"], []).append(r["id"])
     assert groups == {k: sorted(v) for k, v in members.items()}
+
+
+def test_day_partitioned_snapshot_reads_back_whole(spark, workdir):
+    landing = _landing(spark)
+    snapshot.publish_snapshot(landing, f"{workdir}/by_day", partition_by=["transaction_day"])
+    published = read_table(spark, f"{workdir}/by_day", SNAPSHOT_SCHEMA)
+    expected = transform.snapshot_rows(landing)
+    assert published.columns == expected.columns
+    assert published.exceptAll(expected).count() == 0 and expected.exceptAll(published).count() == 0
