@@ -46,6 +46,17 @@ def _small_star(links: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).where(F.col("hi") != F.col("lo")).distinct()
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Count and 128-bit order-free checksum of distinct links: equal for equal link sets."""
+    return tuple(
+        links.agg(
+            F.count(F.lit(1)),
+            F.bit_xor(F.xxhash64("hi", "lo")),
+            F.bit_xor(F.xxhash64("lo", "hi", F.lit(1))),
+        ).first()
+    )
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component, component_size); component is the smallest node.
 
@@ -60,18 +71,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
     )
     links = materialize(undirected_edges(edges))
+    before = _fingerprint(links)
     for _ in range(max_rounds):
-        stepped = materialize(_small_star(_large_star(links)))
-        # One comparison job: a link present on only one side means change.
-        difference = (
-            stepped.withColumn("__new", F.lit(True))
-            .join(links.withColumn("__old", F.lit(True)), ["hi", "lo"], "full_outer")
-            .where(F.col("__new").isNull() | F.col("__old").isNull())
-        )
-        changed = not difference.isEmpty()
-        links = stepped
-        if not changed:
+        links = materialize(_small_star(_large_star(links)))
+        after = _fingerprint(links)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     centre = links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("centre"))
