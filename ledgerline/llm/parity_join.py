@@ -32,6 +32,10 @@ from ledgerline.operators.bounded import materialize
 from ledgerline.operators.graph import connected_components
 
 MAX_BLOCKS = 40
+#: Blocks beyond the guarantee. Blocks without an n-gram are no meeting point,
+#: as all sparse sketches share them; with these, similar small sets still
+#: share a filled one, but for about one pair in 50,000.
+_SPARE_BLOCKS = 8
 _BAND_RATIO = 1.5
 _PARITY_WORDS = 4
 
@@ -68,12 +72,13 @@ def _block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         differing = (100 - percent) * 2 * largest // (100 + percent)
         if differing == 0:
             continue  # only equal sets link, and those are one node already
-        blocks = differing + 1
+        blocks = differing + 1 + min(differing + 1, _SPARE_BLOCKS)
         used = min(blocks, MAX_BLOCKS)
         place = mix(grams ^ np.uint64(at + 1)) % np.uint64(blocks)
         inside = place < used
         parity = _xor_by(place[inside].astype(np.int64), grams[inside], used)
-        keys.append(mix(parity + mix(np.arange(used, dtype=np.uint64) + np.uint64((at + 1) << 20))))
+        filled = np.flatnonzero(parity)
+        keys.append(mix(parity[filled] + mix(filled.astype(np.uint64) + np.uint64((at + 1) << 20))))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
