@@ -14,6 +14,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from ledgerline.schema import MISSING_TEXT, NA_TOKENS
 # A decimal number: sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Thousands separators, words and NaN/inf are
 # not numbers here.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A number whose digits before any exponent are all zero.
+ZERO_PATTERN = r"^[+-]?[0.]+([eE][+-]?[0-9]+)?\z"
 
 INT_MAX = 2147483647
 INT_MIN = -2147483648
@@ -44,14 +48,27 @@ def _exact(c: Column) -> Column:
     return _stripped(c).try_cast("decimal(38,18)")
 
 
+def _is_zero(c: Column) -> Column:
+    # Zero at any exponent, also one that a decimal cannot hold.
+    return is_number(c) & _stripped(c).rlike(ZERO_PATTERN)
+
+
+def _whole_part(c: Column) -> Column:
+    # Cut from the text, since a cast rounds digits beyond its scale up.
+    # Numbers with an exponent go through the exact decimal.
+    plain = F.regexp_extract(_stripped(c), r"^([+-]?[0-9]*)(\.[0-9]*)?\z", 1)
+    exact = _exact(c)
+    return F.coalesce(plain.try_cast("decimal(38,0)"), F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)))
+
+
 def _fail(column_name: str, kind: str) -> Column:
     return F.raise_error(F.lit(f"value of column {column_name} does not fit {kind}"))
 
 
 def parse_int(c: Column, column_name: str = "value") -> Column:
     """Text to int: numbers truncate toward zero, anything else is 0."""
-    exact = _exact(c)
-    number = is_number(c)
+    exact = _whole_part(c)
+    number = is_number(c) & ~_is_zero(c)
     overflow = number & (exact.isNull() | (exact >= F.lit(INT_MAX + 1)) | (exact <= F.lit(INT_MIN - 1)))
     return (
         F.when(overflow, _fail(column_name, "int"))
@@ -64,7 +81,7 @@ def parse_int(c: Column, column_name: str = "value") -> Column:
 def parse_money(c: Column, column_name: str = "value") -> Column:
     """Text to decimal(18,2): numbers round half away from zero to cents."""
     rounded = _stripped(c).try_cast("decimal(38,2)")
-    number = is_number(c)
+    number = is_number(c) & ~_is_zero(c)
     overflow = number & (rounded.isNull() | (F.abs(rounded) >= F.lit(MONEY_LIMIT)))
     return (
         F.when(overflow, _fail(column_name, "decimal(18,2)"))
@@ -102,3 +119,8 @@ def altered_money(c: Column) -> Column:
     # Compare at 18 decimals: mixing scales would round the exact side too.
     rounded = _stripped(c).try_cast("decimal(38,2)").cast("decimal(38,18)")
     return is_number(c) & (exact != rounded)
+
+
+def plain_timestamp(value: dt.datetime) -> Column:
+    """A timestamp without a zone: the same wall-clock time in every session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -76,7 +76,7 @@ def file_split_columns() -> list[Column]:
     ``__block``; select them where the scan is defined (a stream, say) when
     the rows are numbered later."""
     return [
-        F.url_decode(F.col("_metadata.file_path")).alias("__path"),
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("__path"),
         F.col("_metadata.file_block_start").alias("__block"),
     ]
 
@@ -90,10 +90,14 @@ def with_file_ordinals(scan: DataFrame, name: str = "ordinal") -> tuple[DataFram
     one task, so an index inside the split is the row's line offset within
     the split. Only one row per split is aggregated and broadcast back; the
     data rows are never shuffled.
+
+    The tagged rows are checkpointed before they are counted: split
+    boundaries follow the cluster's size, so a second scan could cut the
+    files elsewhere once executors join or leave.
     """
     part, index = _partition_index()
     located = [] if "__path" in scan.columns else file_split_columns()
-    tagged = scan.select("*", *located, part.alias(_PART), index.alias(_INDEX))
+    tagged = materialize(scan.select("*", *located, part.alias(_PART), index.alias(_INDEX)))
     splits = tagged.groupBy("__path", "__block").agg(
         F.count(F.lit(1)).alias("__rows"), F.min(_INDEX).alias("__first")
     )

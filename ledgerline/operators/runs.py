@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.coerce import plain_timestamp
 from ledgerline.operators.ordinal import with_positions
 
 PARTIAL_FIELDS = ["first_event", "last_event", "started", "finished", "success", "failed"]
@@ -168,7 +169,7 @@ def failed_run_errors(state_rows: DataFrame) -> DataFrame:
 
 def stuck_runs(state: DataFrame, as_of, minutes: int = 60) -> DataFrame:
     """Runs still queued or running whose last event is older than ``minutes``."""
-    cutoff = F.lit(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    cutoff = plain_timestamp(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES")
     flagged = state.where(
         F.col("last_event.status").isin("queued", "running") & (F.col("last_event.event_at") < cutoff)
     )

@@ -19,6 +19,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.coerce import plain_timestamp
 from ledgerline.operators import runs
 from ledgerline.operators.bounded import materialize
 from ledgerline.plans.incremental import TARGET_TABLE, run_incremental_load, seeded_store
@@ -205,8 +206,8 @@ def run_state_merge(spark: SparkSession, tables_dir: str, cut: dt.datetime = MER
     """Build stored state from events before ``cut``, then merge the rest in."""
     events = catalog.run_events(spark, tables_dir)
     table = RunStateTable(spark, f"{new_workspace(spark, 'run-state')}/run_state")
-    table.merge_events(events.where(F.col("event_at") < F.lit(cut)))
-    table.merge_events(events.where(F.col("event_at") >= F.lit(cut)))
+    table.merge_events(events.where(F.col("event_at") < plain_timestamp(cut)))
+    table.merge_events(events.where(F.col("event_at") >= plain_timestamp(cut)))
     return table.current()
 
 

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.coerce import plain_timestamp
 from ledgerline.operators.bounded import small_side
 from ledgerline.operators.ordinal import file_split_columns, with_file_ordinals
 from ledgerline.operators.quality import rows_by_batch
@@ -152,7 +153,7 @@ def ingest_exports(
         (F.col("ordinal") - F.lit(low) + F.lit(base)).cast("bigint").alias("id"),
         *typed_columns(lowered, check_lengths=True),
         F.lit(batch).alias("batch_id"),
-        F.lit(stamp).cast("timestamp_ntz").alias("loaded_at"),
+        plain_timestamp(stamp).alias("loaded_at"),
     ).select(*LANDING_COLUMNS)
     rows_loaded = min(total, high) - low if high is not None else total - low
     if mode == "replace":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -62,3 +63,11 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> None:
         f"{len(got)} rows vs {len(expected)} expected; "
         f"missing {list(missing.items())[:3]}; extra {list(extra.items())[:3]}"
     )
+
+
+TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
+
+
+def tables(scale: str) -> str:
+    """Folder of the test tables at one scale."""
+    return os.path.join(TEST_DATA_DIR, scale)

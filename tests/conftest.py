@@ -1,17 +1,8 @@
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(TEST_DATA_DIR, scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 from compare import assert_same_rows
-from conftest import tables
+from compare import tables
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 from compare import assert_same_rows
-from conftest import tables
+from compare import tables
 
 from ledgerline.operators import runs
 from ledgerline.plans import history

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows
-from conftest import tables
+from compare import tables
 
 from ledgerline.plans import incremental as inc
 

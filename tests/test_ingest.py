@@ -7,7 +7,10 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from ledgerline.functions.coerce import parse_int
+from ledgerline.operators.ordinal import with_file_ordinals
 from ledgerline.plans import ingest
 from ledgerline.sources.tables import live_folder
 
@@ -94,3 +97,34 @@ def test_slice_inside_a_later_file(spark, workdir, exports):
     result = ingest.ingest_exports(spark, exports, os.path.join(workdir, "l"), "replace", offset=7, limit=2)
     assert sorted((r["id"], r["step"]) for r in result.loaded.collect()) == [(1, 7), (2, 8)]
     assert result.rows_loaded == 2
+
+
+def test_paths_with_plus_and_space_are_two_files(spark, workdir):
+    root = os.path.join(workdir, "exports")
+    _write(root, "a+b.csv", [_line(i) for i in range(1, 4)])
+    _write(root, "a b.csv", [_line(i) for i in range(4, 7)])
+    result = ingest.ingest_exports(spark, root, os.path.join(workdir, "landing"))
+    assert sorted(r["id"] for r in result.loaded.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_numbering_scans_the_files_once(spark, workdir, exports):
+    numbered, total = with_file_ordinals(ingest.read_exports(spark, exports), "ordinal")
+    # A second scan could split the files elsewhere, so there must be none.
+    assert total == 9 and "FileScan csv" not in numbered._jdf.queryExecution().toString()
+
+
+def test_load_time_does_not_follow_the_session_zone(spark, workdir, exports):
+    stamp = dt.datetime(2025, 1, 1, 12)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        result = ingest.ingest_exports(spark, exports, os.path.join(workdir, "landing"), loaded_at=stamp)
+        assert {r["loaded_at"] for r in result.loaded.select("loaded_at").collect()} == {stamp}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_numbers_at_the_edge_of_the_parser(spark):
+    texts = ["12\n", "1.9999999999999999999", "0e400", "-1.99", "1.5e1"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in rows.orderBy("i").select(parse_int(F.col("t"))).collect()] == [0, 1, 0, -1, 15]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import tables
+from compare import tables
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bounded, loads

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import tables
+from compare import tables
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality, runs, transform

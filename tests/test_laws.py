@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables
+from compare import tables
 from pyspark.sql import functions as F
 
 from ledgerline.operators import analytics, loads, quality, transform

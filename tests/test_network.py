@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from compare import assert_same_rows
-from conftest import tables
+from compare import tables
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
