@@ -96,6 +96,10 @@ class MarkStore:
         """Value of the newest save of ``name``, or None when never saved."""
         return self.lookup(name)[0]
 
+    def newest_save(self, name: str) -> int:
+        """The ``seq`` of the newest save of ``name``; 0 when never saved."""
+        return int(self.saves().where(F.col("name") == F.lit(name)).agg(F.max("seq")).first()[0] or 0)
+
     def next_seq(self) -> int:
         """The ``seq`` the next save takes: one above the store's largest."""
         return self.lookup("")[1]

@@ -7,12 +7,14 @@ One run:
 2. Aggregate the bounded read ``cursor > M`` once to get ``rows_read`` and
    the new mark ``N = max(cursor)``; stop when nothing is read.
 3. Publish the valid rows of ``(M, N]`` into the target's partition
-   ``increment=<seq>`` with dynamic partition overwrite. Rows arriving while
+   ``increment=<key>`` with dynamic partition overwrite; the key follows from
+   the mark's name and its value before the run. Rows arriving while
    the run is in flight wait for the next run.
 4. Save ``N`` under ``seq`` only after the write has committed.
 
-A run that stops between 3 and 4 leaves the mark and ``seq`` unchanged, so
-the retry rewrites the same partition instead of adding a second copy.
+A run that stops between 3 and 4 leaves the mark unchanged, so the retry
+rewrites the same partition instead of adding a second copy, whatever other
+marks were saved meanwhile.
 Runs of one mark must not overlap: the protocol assumes a single writer per
 mark store, as a scheduler running one job at a time provides.
 """
@@ -23,13 +25,14 @@ import time
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.validity import is_valid
 from ledgerline.operators import loads as load_ops
 from ledgerline.operators import transform
+from ledgerline.operators.bounded import small_side
 from ledgerline.operators.marks import (
     MARK_TYPE,
     MarkStore,
@@ -43,13 +46,24 @@ from ledgerline.plans.snapshot import elapsed_since
 from ledgerline.schema import ID_MARK, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEP_MARK
 from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
-from ledgerline.sources.tables import read_table, replace_partitions
+from ledgerline.sources.tables import clear_partition, read_table, replace_partitions
 
 INCREMENT_COLUMN = "increment"
 LANDING_ENTITY = "txn_landing"
 TARGET_TABLE = "txn_incremental"
 
 
+def increment_key(kind: str, mark_name: str, mark_before: Column | int | None) -> Column:
+    """Partition key of an increment: the same for a run and its retries, and for no other run.
+
+    A ``load`` is named by the mark's value before it, a ``backfill`` by the
+    mark's newest save, as it leaves the value as it is.
+    """
+    before = mark_before if isinstance(mark_before, Column) else F.lit(mark_before)
+    text = F.concat_ws("|", F.lit(kind), F.lit(mark_name), F.coalesce(before.cast("string"), F.lit("none")))
+    return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint")
+
+
 @dataclass(frozen=True)
 class IncrementalResult:
     """Outcome of one incremental run: counts, marks before and after, and
@@ -85,18 +99,22 @@ def run_incremental_load(
     rows_read, new = int(bounds["rows_read"]), bounds["new_mark"]
     if rows_read == 0:
         return IncrementalResult(0, 0, old, old, None, elapsed_since(start))
+    spark = landing.sparkSession
+    key = spark.range(1).select(increment_key("load", mark_name, old)).first()[0]
     written_obs = Observation(f"written_{seq}")
     increment = (
         transform.snapshot_rows(bounded_read(landing, cursor, old, int(new)))
         .observe(written_obs, F.count(F.lit(1)).alias("rows"))
-        .withColumn(INCREMENT_COLUMN, F.lit(seq).cast("bigint"))
+        .withColumn(INCREMENT_COLUMN, F.lit(key).cast("bigint"))
     )
     replace_partitions(increment, target, [INCREMENT_COLUMN])
     rows_written = int(written_obs.get.get("rows", 0) or 0)
+    if rows_written == 0:
+        clear_partition(spark, target, INCREMENT_COLUMN, key)
     if fail_before_save:
         raise RuntimeError("stopped after the append, before saving the mark")
     store.save(mark_name, int(new), seq, entity, cursor)
-    return IncrementalResult(rows_read, rows_written, old, int(new), seq, elapsed_since(start))
+    return IncrementalResult(rows_read, rows_written, old, int(new), key, elapsed_since(start))
 
 
 TARGET_SCHEMA = T.StructType([*SNAPSHOT_SCHEMA.fields, T.StructField(INCREMENT_COLUMN, T.LongType())])
@@ -125,7 +143,10 @@ def publish_replay(landing: DataFrame, target: str, store: MarkStore, mark_name:
     """
     loads = load_ops.loads_with_marks(landing)
     rows = load_ops.replay_rows(landing, loads)
-    replace_partitions(rows.withColumn(INCREMENT_COLUMN, F.col("run_no").cast("bigint")), target, [INCREMENT_COLUMN])
+    keys = loads.select(
+        F.col("load_no").alias("run_no"), increment_key("load", mark_name, F.col("mark_before")).alias(INCREMENT_COLUMN)
+    )
+    replace_partitions(rows.join(small_side(keys), "run_no").drop("run_no"), target, [INCREMENT_COLUMN])
     base = store.next_seq() - 1
     saves = load_ops.replay_mark_saves(loads)
     # One row per load that read rows: numbering them is a small window.
@@ -164,21 +185,25 @@ def backfill_late_rows(
     if mark is None:
         return IncrementalResult(0, 0, None, None, None, elapsed_since(start))
     spark = landing.sparkSession
-    published = read_target(spark, target).select("id")
+    # A finished backfill saves the mark again, so only retries share a key.
+    key = spark.range(1).select(increment_key("backfill", mark_name, store.newest_save(mark_name))).first()[0]
+    # Rows of an earlier attempt at this same backfill are written again.
+    earlier = read_target(spark, target, with_increment=True).where(F.col(INCREMENT_COLUMN) != F.lit(key))
+    published = earlier.select("id")
     written_obs = Observation(f"backfill_{seq}")
     candidates = landing.where(F.col("step") <= F.lit(mark))
     late = (
         transform.snapshot_rows(candidates)
         .join(published, "id", "left_anti")
         .observe(written_obs, F.count(F.lit(1)).alias("rows"))
-        .withColumn(INCREMENT_COLUMN, F.lit(seq).cast("bigint"))
+        .withColumn(INCREMENT_COLUMN, F.lit(key).cast("bigint"))
     )
     replace_partitions(late, target, [INCREMENT_COLUMN])
     rows = int(written_obs.get.get("rows", 0) or 0)
     if rows == 0:
         return IncrementalResult(0, 0, mark, mark, None, elapsed_since(start))
     store.save(mark_name, mark, seq, entity, "step", description="late-row backfill")
-    return IncrementalResult(rows, rows, mark, mark, seq, elapsed_since(start))
+    return IncrementalResult(rows, rows, mark, mark, key, elapsed_since(start))
 
 
 def late_row_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

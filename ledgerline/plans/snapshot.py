@@ -19,7 +19,7 @@ from ledgerline.operators import transform
 from ledgerline.schema import SNAPSHOT_SCHEMA
 from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
-from ledgerline.sources.tables import read_table, replace_partitions, replace_table
+from ledgerline.sources.tables import clear_partition, read_table, replace_partitions, replace_table
 
 SNAPSHOT_TABLE = "txn_snapshot"
 
@@ -76,7 +76,10 @@ def reprocess_batch(landing: DataFrame, target: str, batch_id: str | None) -> Ru
     source = landing.where(selector).observe(read_obs, F.count(F.lit(1)).alias("rows"))
     rows = transform.snapshot_rows(source).observe(written_obs, F.count(F.lit(1)).alias("rows"))
     replace_partitions(rows, target, ["batch_id"])
-    return RunMetrics(_observed_count(read_obs), _observed_count(written_obs), elapsed_since(start))
+    written = _observed_count(written_obs)
+    if written == 0:
+        clear_partition(landing.sparkSession, target, "batch_id", batch_id)
+    return RunMetrics(_observed_count(read_obs), written, elapsed_since(start))
 
 
 def largest_batch(landing: DataFrame) -> str | None:

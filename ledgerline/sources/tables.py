@@ -17,8 +17,10 @@ which touches only the partitions present in the written DataFrame.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v-"
@@ -132,6 +134,22 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def clear_partition(spark: SparkSession, path: str, column: str, value: object) -> None:
+    """Empty the one partition ``column = value`` (null included) of a table partitioned by it.
+
+    Dynamic overwriting touches only partitions that get rows, so a partition
+    whose new contents are empty has to be named.
+    """
+    folder = live_folder(spark, path)
+    if not path_exists(spark, folder):
+        return
+    held = spark.read.parquet(folder).where(F.col(column).eqNullSafe(F.lit(value)))
+    located = held.select(F.col("_metadata.file_path")).first()
+    if located is not None:
+        own = unquote(located[0].rsplit("/", 1)[0])
+        spark.createDataFrame([], held.drop(column).schema).write.mode("overwrite").parquet(own)
+
+
 def compact_table(spark: SparkSession, path: str, schema: T.StructType, files: int = 1) -> str:
     """Rewrite an append-only table's current rows into ``files`` files.
 

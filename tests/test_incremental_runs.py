@@ -48,3 +48,48 @@ def test_scenario(spark, workdir):
     assert published == [1, 2, 3, 5, 7]
     saves = store.saves().orderBy("seq").collect()
     assert [int(r["value"]) for r in saves] == [2, 3, 4, 5] and [r["seq"] for r in saves] == [1, 2, 3, 4]
+
+
+def _publisher(spark, workdir):
+    source, target = f"{workdir}/landing", f"{workdir}/target"
+    store = MarkStore(spark, f"{workdir}/marks")
+
+    def add(rows):
+        spark.createDataFrame(rows, LANDING_SCHEMA).write.mode("append").parquet(source)
+
+    def landing():
+        return spark.read.schema(LANDING_SCHEMA).parquet(source)
+
+    def published():
+        return sorted(r["id"] for r in incremental.read_target(spark, target).collect())
+
+    return add, landing, published, target, store
+
+
+def test_retry_after_another_mark_was_saved(spark, workdir):
+    add, landing, published, target, store = _publisher(spark, workdir)
+    add([_row(1, 1), _row(2, 2)])
+    with pytest.raises(RuntimeError, match="before saving"):
+        incremental.run_incremental_load(landing(), target, store, "m", fail_before_save=True)
+    store.save("other", 9, store.next_seq(), "txn_landing", "step")
+    incremental.run_incremental_load(landing(), target, store, "m")
+    assert published() == [1, 2]
+
+
+def test_stopped_backfill_then_retry_and_load(spark, workdir, monkeypatch):
+    add, landing, published, target, store = _publisher(spark, workdir)
+    add([_row(1, 5)])
+    incremental.run_incremental_load(landing(), target, store, "m")
+    add([_row(2, 3)])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "save", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.backfill_late_rows(landing(), target, store, "m")
+    assert incremental.backfill_late_rows(landing(), target, store, "m").rows_written == 1
+    add([_row(3, 6)])
+    incremental.run_incremental_load(landing(), target, store, "m")
+    assert published() == [1, 2, 3]
