@@ -204,5 +204,5 @@ def weighted_pagerank(
         held = updated
         ranks, dangling = updated.drop("previous"), stats["dangling"] or 0.0
         if stats["change"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError("ranks did not converge")
