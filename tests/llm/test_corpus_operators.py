@@ -26,7 +26,7 @@ from ledgerline.llm import (
 SCHEMA = "doc_id long, text string, doc string, node string"
 
 
-def _prose(seed: int, words: int, vocabulary: str | list[str] = "abcdefgh") -> str:
+def _prose(seed: int, words: int, vocabulary: str = "abcdefgh") -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(vocabulary, k=draw.randint(2, 7))) for _ in range(words))
 
@@ -102,8 +102,9 @@ def test_languages_are_told_apart(spark):
 
 
 def test_suffix_tree_beats_word_counts_on_unseen_texts(spark):
-    # Compounds of few syllables: most words of an unseen text are new, their parts are not.
-    texts = [_prose(i, 80, ["tion", "ver", "ing", "lo", "the"]) for i in range(40)] + ODD
+    # Words follow each other in set phrases, which word counts can't see.
+    phrases = ["red fox ran home", "slow bus came late", "old oak fell down", "wet dog shook dry"]
+    texts = [" ".join(random.Random(i).choices(phrases, k=20)) for i in range(40)] + ODD
     rows = suffix_tree.score_texts(_frame(spark, texts), F.col("doc_id") % 4 == 0).collect()
     unseen = [r for r in rows if r.held_out and r.n_tokens > 50 and r.doc_id < 40]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
