@@ -134,21 +134,27 @@ def seeded_store(spark: SparkSession, workspace: str, saves: DataFrame | None) -
     return store
 
 
-def publish_replay(landing: DataFrame, target: str, store: MarkStore, mark_name: str = STEP_MARK) -> None:
+def publish_replay(landing: DataFrame, target: str, store: MarkStore, mark_name: str = STEP_MARK) -> DataFrame:
     """Publish what a step-cursored run after every load would append.
 
+    Returns (run_no, increment) of the runs that read rows.
+
     All loads are computed in one distributed pass: each run's rows go to
     its own partition (one append per load) and the mark saves of the runs
     that read rows are appended to the store in one write, after the data.
     """
     loads = load_ops.loads_with_marks(landing)
     rows = load_ops.replay_rows(landing, loads)
-    keys = loads.select(
-        F.col("load_no").alias("run_no"), increment_key("load", mark_name, F.col("mark_before")).alias(INCREMENT_COLUMN)
+    saves = load_ops.replay_mark_saves(loads)
+    # A run that reads rows moves the mark, so no two of these share a key.
+    keys = small_side(
+        loads.join(saves.select("load_no"), "load_no", "left_semi").select(
+            F.col("load_no").alias("run_no"),
+            increment_key("load", mark_name, F.col("mark_before")).alias(INCREMENT_COLUMN),
+        )
     )
-    replace_partitions(rows.join(small_side(keys), "run_no").drop("run_no"), target, [INCREMENT_COLUMN])
+    replace_partitions(rows.join(keys, "run_no").drop("run_no"), target, [INCREMENT_COLUMN])
     base = store.next_seq() - 1
-    saves = load_ops.replay_mark_saves(loads)
     # One row per load that read rows: numbering them is a small window.
     ordered = F.row_number().over(Window.orderBy("load_no"))
     store.append(
@@ -163,6 +169,7 @@ def publish_replay(landing: DataFrame, target: str, store: MarkStore, mark_name:
             (F.lit(base) + ordered).cast("bigint").alias("seq"),
         )
     )
+    return keys
 
 
 def backfill_late_rows(
@@ -249,10 +256,9 @@ def incremental_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "incremental-replay")
     store = seeded_store(spark, workspace, None)
     target = f"{workspace}/{TARGET_TABLE}"
-    publish_replay(catalog.landing(spark, tables_dir), target, store)
-    return read_target(spark, target, with_increment=True).select(
-        *SNAPSHOT_COLUMNS, F.col(INCREMENT_COLUMN).cast("int").alias("run_no")
-    )
+    runs = publish_replay(catalog.landing(spark, tables_dir), target, store)
+    published = read_target(spark, target, with_increment=True).join(runs, INCREMENT_COLUMN)
+    return published.select(*SNAPSHOT_COLUMNS, F.col("run_no").cast("int").alias("run_no"))
 
 
 def mark_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
