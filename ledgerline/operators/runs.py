@@ -148,7 +148,7 @@ def duration_stats(state_rows: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "failed").alias("failed_runs"),
         F.count_if(F.col("status") == "running").alias("running_runs"),
         F.count_if(F.col("status") == "queued").alias("queued_runs"),
-        F.avg(F.when(success, F.col("duration_sec"))).cast("double").alias("avg_duration_sec"),
+        F.avg(F.when(success, F.col("duration_sec").cast("double"))).alias("avg_duration_sec"),
         F.max(F.when(success, F.col("duration_sec"))).alias("max_duration_sec"),
         F.coalesce(F.sum(F.when(success, F.col("rows_read"))), F.lit(0)).cast("bigint").alias("total_rows_read"),
         F.coalesce(F.sum(F.when(success, F.col("rows_written"))), F.lit(0))
