@@ -11,6 +11,7 @@ de-duplicated before any round so repeated transfers cost nothing extra.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,11 +150,14 @@ def weighted_pagerank(
         weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).cast("double").alias("p"))
     )
     fan = F.broadcast(materialize(hot_key_fan_out(normalized, "src", parts)))
-    links = materialize(
+    # Persisted, not checkpointed: a checkpoint forgets the partitioning, and
+    # lost blocks are cheap to rebuild from the checkpoint of ``normalized``.
+    links = (
         normalized.join(fan, "src", "left")
         .withColumn("piece", F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int"))
         .select("src", "piece", "dst", "p")
         .repartition(parts, "src", "piece")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     nodes = materialize(
         weights.select(F.col("src").alias("node"))
@@ -204,5 +208,8 @@ def weighted_pagerank(
         held = updated
         ranks, dangling = updated.drop("previous"), stats["dangling"] or 0.0
         if stats["change"] < tolerance:
-            return ranks.select("node", "rank")
+            result = materialize(ranks.select("node", "rank"))
+            held.unpersist()
+            links.unpersist()
+            return result
     raise RuntimeError("ranks did not converge")

@@ -121,13 +121,16 @@ def batch_summary(landing: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_by_day(landing: DataFrame, loads: DataFrame | None = None) -> DataFrame:
+def reconcile_by_day(landing: DataFrame) -> DataFrame:
     """Per snapshot day: rows the snapshot publishes, rows the step-cursored
-    runs publish, and the difference (late rows lost by the cursor)."""
-    loads = loads if loads is not None else loads_with_marks(landing)
-    valid = _with_load(landing, loads).where(is_valid())
+    runs publish, and the difference (late rows lost by the cursor).
+
+    Like ``batch_summary``, it needs only the (batch, step) histogram.
+    """
+    hist = materialize(step_histogram(landing))
+    valid = _with_load(hist, small_side(load_marks(hist))).where(F.col("valid_rows") > 0)
+    published = F.when(_read_by_run(), F.col("valid_rows")).otherwise(F.lit(0))
     totals = valid.groupBy(transaction_day().alias("transaction_day")).agg(
-        F.count(F.lit(1)).alias("snapshot_rows"),
-        F.count_if(_read_by_run()).alias("incremental_rows"),
+        F.sum("valid_rows").alias("snapshot_rows"), F.sum(published).alias("incremental_rows")
     )
     return totals.withColumn("missing_rows", F.col("snapshot_rows") - F.col("incremental_rows"))

@@ -12,8 +12,8 @@ A global ``row_number()`` moves every row into one task. Instead:
 
 Position = offset of the partition + index inside it + 1. Rows that tie on
 every order column are interchangeable, so any order among them is correct.
-A hot key is no problem: range partitioning splits a run of equal keys
-only across adjacent partitions, and every step is per-partition.
+Rows equal in every order column share a partition, so give an order that
+tells most rows apart.
 
 File ordinals work the same way from the scan's own splits: rows of one
 split arrive in file order, so a row's place in its file is the rows of the
