@@ -10,6 +10,10 @@ and an ``offset``/``limit`` slice of that order becomes one load batch:
 * ``append``: ids continue from the table's largest id; existing files are
   not touched.
 
+The landing table is partitioned by ``batch_id``, here and in streamed loads
+(``ledgerline.streaming.jobs``), so both can load the same table. Loads of one
+table must not overlap, as each continues from the largest id it finds.
+
 Every violation (missing columns, a type over 32 or a name over 64
 characters, a number too large for its column) fails the load before
 anything becomes visible: the header is checked first, and row checks run
@@ -31,7 +35,7 @@ from ledgerline.operators.ordinal import file_split_columns, with_file_ordinals
 from ledgerline.operators.quality import rows_by_batch
 from ledgerline.operators.raw import lower_case_columns, slice_bounds, typed_columns
 from ledgerline.schema import DATA_COLUMNS, LANDING_COLUMNS, LANDING_SCHEMA
-from ledgerline.sources.tables import append_table, path_exists, read_table, replace_table
+from ledgerline.sources.tables import append_table, read_table, replace_table
 
 
 @dataclass
@@ -113,11 +117,15 @@ def _number_lines(
     return numbered.withColumn("ordinal", F.col("ordinal") + F.lit(int(first))), total
 
 
-def _current_max_id(spark: SparkSession, landing_path: str) -> int:
-    if not path_exists(spark, landing_path):
-        return 0
-    top = read_table(spark, landing_path, LANDING_SCHEMA).agg(F.max("id")).first()[0]
-    return int(top or 0)
+LOAD_PARTITION = "batch_id"
+
+
+def largest_id(spark: SparkSession, landing_path: str, apart_from: str | None = None) -> int:
+    """The landing table's largest id (0 if it has no rows), leaving out the batch ``apart_from``."""
+    rows = read_table(spark, landing_path, LANDING_SCHEMA)
+    if apart_from is not None:
+        rows = rows.where(~F.col(LOAD_PARTITION).eqNullSafe(F.lit(apart_from)))
+    return int(rows.agg(F.max("id")).first()[0] or 0)
 
 
 def ingest_exports(
@@ -144,7 +152,7 @@ def ingest_exports(
     numbered, total = _number_lines(spark, scan, exports_path, low, high)
     if total <= low or (high is not None and high <= low):
         raise ValueError(f"no export line in the slice after line {low} of {total}")
-    base = _current_max_id(spark, landing_path) if mode == "append" else 0
+    base = largest_id(spark, landing_path) if mode == "append" else 0
     in_slice = F.col("ordinal") > F.lit(low)
     if high is not None:
         in_slice = in_slice & (F.col("ordinal") <= F.lit(high))
@@ -157,9 +165,9 @@ def ingest_exports(
     ).select(*LANDING_COLUMNS)
     rows_loaded = min(total, high) - low if high is not None else total - low
     if mode == "replace":
-        replace_table(typed, landing_path)
+        replace_table(typed, landing_path, [LOAD_PARTITION])
     else:
-        append_table(typed, landing_path)
+        append_table(typed, landing_path, [LOAD_PARTITION])
     landing = read_table(spark, landing_path, LANDING_SCHEMA)
     return IngestResult(
         batch_id=batch,

@@ -17,6 +17,7 @@ which touches only the partitions present in the written DataFrame.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,10 +113,19 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return target
 
 
+def _require_partitions(spark: SparkSession, path: str) -> None:
+    """Fail if the table has rows outside partitions: readers would no longer find them beside partitions."""
+    folder = live_folder(spark, path)
+    fs, hpath = _fs(spark, folder)
+    if fs.exists(hpath) and any(s.isFile() and s.getPath().getName().endswith(".parquet") for s in fs.listStatus(hpath)):
+        raise ValueError(f"the table at {path} is not partitioned; replace it with a partitioned copy first")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add ``df``'s rows to the table, creating it on first use."""
     writer = df.write.mode("append")
     if partition_by:
+        _require_partitions(df.sparkSession, path)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(live_folder(df.sparkSession, path))
 
@@ -126,6 +136,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     Rerunning with the same rows leaves the same table, which makes retried
     increments and per-batch recomputation idempotent.
     """
+    _require_partitions(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -150,13 +161,30 @@ def clear_partition(spark: SparkSession, path: str, column: str, value: object)
         spark.createDataFrame([], held.drop(column).schema).write.mode("overwrite").parquet(own)
 
 
+def rewrite_table(
+    spark: SparkSession, path: str, schema: T.StructType, change: Callable[[DataFrame], DataFrame], files: int = 1
+) -> str:
+    """Publish an append-only table's rows, as ``change`` returns them, as a new version of ``files`` files.
+
+    Later appends go to the new version. Files that were appended to the old
+    one while it was being rewritten are changed and carried over as well.
+    """
+    old = live_folder(spark, path)
+    rows = read_table(spark, path, schema)
+    seen = set(rows.inputFiles())
+    version = replace_table(change(rows).coalesce(files), path)
+    if path_exists(spark, old):
+        missed = sorted(set(spark.read.schema(schema).parquet(old).inputFiles()) - seen)
+        if missed:
+            change(spark.read.schema(schema).parquet(*missed)).write.mode("append").parquet(version)
+    return version
+
+
 def compact_table(spark: SparkSession, path: str, schema: T.StructType, files: int = 1) -> str:
     """Rewrite an append-only table's current rows into ``files`` files.
 
     Tables that grow one small append at a time (run events, mark saves)
     gain a file per append; compaction publishes their rows as a new
-    version, into which later appends go. Earlier files are left in place
-    and are no longer read.
+    version. Earlier files are left in place and are no longer read.
     """
-    rows = read_table(spark, path, schema)
-    return replace_table(rows.coalesce(files), path)
+    return rewrite_table(spark, path, schema, lambda rows: rows, files)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -88,7 +89,7 @@ def test_reordered_header_fails(spark, workdir):
     _write(root, "a.csv", [_line(1)])
     swapped = HEADER.replace("Step,TYPE", "TYPE,Step")
     _write(root, "b.csv", ["PAYMENT,2,2.5,C1,100,90,M1,0,10,0,0,x\n"], header=swapped)
-    with pytest.raises(Exception):
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
         ingest.ingest_exports(spark, root, os.path.join(workdir, "l"), "replace")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 from compare import tables
 from pyspark.sql import functions as F
 
@@ -63,7 +64,7 @@ def test_failed_replace_keeps_previous_version(spark, workdir):
     target = f"{workdir}/t"
     replace_table(spark.range(5), target)
     bad = spark.range(3).select(F.raise_error(F.lit("stop")).alias("id"))
-    with pytest.raises(Exception):
+    with pytest.raises(PySparkException, match="stop"):
         replace_table(bad, target)
     assert read_table(spark, target).count() == 5
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerline.session import new_workspace
@@ -14,6 +15,7 @@ from ledgerline.sources.tables import (
     read_table,
     replace_partitions,
     replace_table,
+    rewrite_table,
 )
 
 
@@ -32,7 +34,7 @@ def test_versions_follow_their_sequence(spark, workdir):
 def test_failed_replacement_keeps_previous_rows_and_appends_go_to_the_live_version(spark, workdir):
     path = f"{workdir}/t"
     replace_table(spark.range(3), path)
-    with pytest.raises(Exception):
+    with pytest.raises(PySparkException, match="boom"):
         replace_table(spark.range(2).select(F.raise_error(F.lit("boom")).alias("id")), path)
     append_table(spark.range(10, 12), path)
     assert _ids(read_table(spark, path)) == [0, 1, 2, 10, 11]
@@ -50,3 +52,24 @@ def test_partition_replacement_is_idempotent(spark, workdir):
 
 def test_workspaces_are_unique(spark):
     assert new_workspace(spark, "job") != new_workspace(spark, "job")
+
+
+def test_rows_appended_during_compaction_survive(spark, workdir):
+    path = f"{workdir}/t"
+    append_table(spark.range(3), path)
+
+    def change(rows):
+        if _ids(read_table(spark, path)) == [0, 1, 2]:
+            append_table(spark.range(7, 8), path)
+        return rows.withColumn("id", F.col("id") + 10)
+
+    rewrite_table(spark, path, spark.range(1).schema, change)
+    assert _ids(read_table(spark, path)) == [10, 11, 12, 17]
+
+
+def test_unpartitioned_tables_take_no_partitions(spark, workdir):
+    path = f"{workdir}/t"
+    replace_table(spark.range(3), path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        append_table(spark.range(2).withColumn("part", F.lit(1)), path, ["part"])
+    assert _ids(read_table(spark, path)) == [0, 1, 2]
