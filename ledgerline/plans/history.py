@@ -18,6 +18,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.coerce import plain_timestamp
 from ledgerline.operators import runs
@@ -31,6 +32,7 @@ from ledgerline.sources.tables import append_table, compact_table, read_table, r
 
 BUCKET_COLUMN = "bucket"
 DEFAULT_BUCKETS = 64
+_BUCKET_COUNT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 
 
 def _utc_now() -> dt.datetime:
@@ -96,12 +98,18 @@ def run_tracked(log: RunLog, job_type: str, work: Callable[[], RunMetrics]) -> s
 
 
 class RunStateTable:
-    """Stored per-run partial state, bucketed by a hash of the run id."""
+    """Stored per-run partial state, bucketed by a hash of the run id.
+
+    The number of buckets is fixed when the table is first written and kept
+    beside it; ``buckets`` given on a later opening has no effect.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
+        kept = read_table(spark, f"{path}-buckets", _BUCKET_COUNT_SCHEMA).agg(F.min("buckets")).first()[0]
+        self._known = kept is not None
+        self.buckets = kept or buckets
 
     def _schema(self):
         empty = self.spark.createDataFrame([], RUN_EVENT_SCHEMA)
@@ -120,6 +128,10 @@ class RunStateTable:
         Merging the same state twice changes nothing (max/min are
         idempotent), so a retried merge is safe.
         """
+        if not self._known:
+            count = self.spark.createDataFrame([(self.buckets,)], _BUCKET_COUNT_SCHEMA)
+            append_table(count.coalesce(1), f"{self.path}-buckets")
+            self._known = True
         incoming = materialize(self._bucketed(state))
         # At most one row per bucket: a bounded broadcast that lets the
         # scan of the stored state skip untouched bucket partitions.
@@ -134,7 +146,7 @@ class RunStateTable:
             .groupBy(BUCKET_COLUMN, "id")
             .agg(*runs.merge_aggregates())
         )
-        replace_partitions(materialize(merged), self.path, [BUCKET_COLUMN])
+        replace_partitions(merged, self.path, [BUCKET_COLUMN])
 
     def merge_events(self, events: DataFrame) -> None:
         """Fold ``events`` and merge their states into the table."""

@@ -91,3 +91,10 @@ def test_merge_is_idempotent_and_order_free(spark, workdir):
     got = sorted(tuple(r) for r in table.current().collect())
     want = sorted(tuple(r) for r in runs.run_state(events).collect())
     assert got == want
+
+
+def test_reopened_state_keeps_its_bucket_count(spark, workdir):
+    history.RunStateTable(spark, f"{workdir}/state", buckets=4).merge_events(_events(spark))
+    again = history.RunStateTable(spark, f"{workdir}/state", buckets=7)
+    again.merge_events(_events(spark))
+    assert again.buckets == 4 and again.current().count() == 6
