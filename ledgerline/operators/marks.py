@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.schema import MARK_SCHEMA
-from ledgerline.sources.tables import append_table, compact_table, read_table
+from ledgerline.sources.tables import append_table, compact_table, read_table, rewrite_table
 
 MARK_TYPE = "column_int"
 
@@ -122,6 +122,11 @@ class MarkStore:
         """Append prepared save rows (the mark schema) in one write."""
         append_table(saves.select(*MARK_SCHEMA.fieldNames()), self.path)
 
+    def retire(self, name: str, reason: str) -> None:
+        """Describe every save of ``name`` by ``reason``; all saves stay, and doing it again changes nothing."""
+        described = F.when(F.col("name") == F.lit(name), F.lit(reason)).otherwise(F.col("description"))
+        rewrite_table(self.spark, self.path, MARK_SCHEMA, lambda saves: saves.withColumn("description", described))
+
     def compact(self, files: int = 1) -> None:
         """Gather the saves, one small file each, into ``files`` files."""
         compact_table(self.spark, self.path, MARK_SCHEMA, files)

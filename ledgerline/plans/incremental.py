@@ -43,7 +43,7 @@ from ledgerline.operators.marks import (
 from ledgerline.operators.marks import mark_history as mark_history_rows
 from ledgerline.plans.reports import SNAPSHOT_ROWS_SQL, VALID_ROW_SQL
 from ledgerline.plans.snapshot import elapsed_since
-from ledgerline.schema import ID_MARK, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEP_MARK
+from ledgerline.schema import ID_MARK, RELOADED_STEP_MARK, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEP_MARK
 from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import clear_partition, read_table, replace_partitions
@@ -117,6 +117,23 @@ def run_incremental_load(
     return IncrementalResult(rows_read, rows_written, old, int(new), key, elapsed_since(start))
 
 
+def restart_after_reload(
+    landing: DataFrame,
+    target: str,
+    store: MarkStore,
+    old_name: str = STEP_MARK,
+    new_name: str = RELOADED_STEP_MARK,
+    entity: str = LANDING_ENTITY,
+) -> IncrementalResult:
+    """Retire a step mark that a reloaded landing table outdates, and publish the table under a new mark.
+
+    ``target`` is a new one: the rows published under the old mark stay where
+    they are. Every step is safe to repeat after a stop.
+    """
+    store.retire(old_name, "retired after the landing table was reloaded")
+    return run_incremental_load(landing, target, store, new_name, "step", entity)
+
+
 TARGET_SCHEMA = T.StructType([*SNAPSHOT_SCHEMA.fields, T.StructField(INCREMENT_COLUMN, T.LongType())])
 
 
@@ -279,6 +296,15 @@ def mark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mark_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mark save after the landing table was reloaded and published under a new step mark."""
+    workspace = new_workspace(spark, "mark-reset")
+    store = seeded_store(spark, workspace, catalog.marks(spark, tables_dir))
+    landing = catalog.landing(spark, tables_dir)
+    restart_after_reload(landing, f"{workspace}/{TARGET_TABLE}", store, entity=f"public.{LANDING_ENTITY}")
+    return store.saves()
+
+
 def incremental_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows waiting above the current step mark, valid ones, and the top step."""
     mark = MarkStore(spark, catalog.table_path(tables_dir, catalog.MARKS)).current(STEP_MARK)

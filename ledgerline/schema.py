@@ -172,4 +172,5 @@ MISSING_TEXT = "nan"
 
 # Default mark names of the two incremental cursors.
 STEP_MARK = "txn_step_mark"
+RELOADED_STEP_MARK = "txn_step_mark_reloaded"
 ID_MARK = "txn_id_mark"

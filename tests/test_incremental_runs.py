@@ -5,10 +5,15 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from compare import tables
 
+from ledgerline.operators import transform
 from ledgerline.operators.marks import MarkStore
 from ledgerline.plans import incremental
-from ledgerline.schema import LANDING_SCHEMA
+from ledgerline.schema import LANDING_SCHEMA, STEP_MARK
+from ledgerline.sources import catalog
+
+SCALE = tables("sf0.001")
 
 
 def _row(i, step, amount="10"):
@@ -93,3 +98,25 @@ def test_stopped_backfill_then_retry_and_load(spark, workdir, monkeypatch):
     add([_row(3, 6)])
     incremental.run_incremental_load(landing(), target, store, "m")
     assert published() == [1, 2, 3]
+
+
+def test_reloaded_landing_table_gets_a_new_mark(spark, workdir):
+    landing = catalog.landing(spark, SCALE)
+    store = incremental.seeded_store(spark, workdir, catalog.marks(spark, SCALE))
+    before = {r["seq"]: r for r in store.saves().collect()}
+    # The old mark is above every step, so it would hide the whole table.
+    store.save(STEP_MARK, 10_000, max(before) + 1, "txn_landing", "step")
+    with_high = {r["seq"]: r for r in store.saves().collect()}
+    target = f"{workdir}/reloaded"
+    first = incremental.restart_after_reload(landing, target, store)
+    again = incremental.restart_after_reload(landing, target, store)
+    assert first.rows_read == landing.where("step is not null").count() and again.rows_read == 0
+    assert incremental.read_target(spark, target).count() == transform.snapshot_rows(landing).count()
+    after = {r["seq"]: r for r in store.saves().collect()}
+    assert set(after) == {*with_high, max(with_high) + 1}
+    for seq, save in with_high.items():
+        retired = save["name"] == STEP_MARK
+        want = "retired after the landing table was reloaded" if retired else save["description"]
+        assert after[seq]["description"] == want and after[seq]["value"] == save["value"]
+    added = after[max(after)]
+    assert added["name"] == "txn_step_mark_reloaded" and int(added["value"]) == landing.agg({"step": "max"}).first()[0]
