@@ -95,8 +95,7 @@ def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 counts.append(len(grams))
                 ones.append(signed(np.bitwise_xor.reduce(grams, keepdims=True))[0] if len(grams) else 0)
                 twos.append(signed(np.sum(mix(grams + np.uint64(7)), keepdims=True, dtype=np.uint64))[0] if len(grams) else 0)
-                odd = (np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1).astype(np.uint8)
-                parities.append(np.packbits(odd, bitorder="little").view(np.int64))
+                parities.append(coarse_parity(grams))
                 keys.append(signed(_block_keys(grams, percent)) if len(grams) else np.zeros(0, dtype=np.int64))
             lists = {"parity": pd.Series(parities, dtype=object), "keys": pd.Series(keys, dtype=object)}
             yield pd.DataFrame({"doc": batch["doc"], "n": counts, "set_a": ones, "set_b": twos, **lists})
@@ -134,6 +133,40 @@ def verified_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     )
 
 
+def coarse_parity(grams: np.ndarray) -> np.ndarray:
+    """256 parities of a set; two sets' parities differ in no more places than the sets in members."""
+    odd = (np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64)
+
+
+def pairs_left_apart(shared: DataFrame, links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) that ``links`` leave in different components and that may still link.
+
+    ``shared`` (key, doc) says where documents meet, ``sketches`` (doc, n, parity)
+    holds the size and coarse parities of their sets.
+    """
+    labels = connected_components(links).select(F.col("node").alias("doc"), "component")
+    apart = shared.select("key", "doc").join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    unsettled = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = materialize(
+        apart.join(unsettled.select("key"), "key", "left_semi").join(sketches.select("doc", "n", "parity").distinct(), "doc")
+    )
+    one, two = (members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc", "component", "n", "parity"))) for side in "ab")
+    distance = reduce(
+        lambda total, i: total + F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])),
+        range(_PARITY_WORDS),
+        F.lit(0),
+    )
+    return (
+        one.join(two, "key")
+        .where((F.col("a_component") != F.col("b_component")) & (F.col("a_doc") < F.col("b_doc")))
+        .where(F.abs(F.col("a_n") - F.col("b_n")) <= _most_differing(percent, "a_n", "b_n"))
+        .where(distance <= _most_differing(percent, "a_n", "b_n"))
+        .select(F.col("a_doc").alias("src"), F.col("b_doc").alias("dst"))
+        .distinct()
+    )
+
+
 def near_duplicate_components(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, percent: int = 85
 ) -> DataFrame:
@@ -167,28 +200,7 @@ def near_duplicate_components(
     sets = materialize(_gram_sets(texts.join(wanted, "doc", "left_semi"), size))
     links = materialize(verified_pairs(partner, sets, percent))
 
-    # What the common partners left apart: members of different components
-    # that share a block value and whose coarse sketches are close enough.
-    labels = connected_components(links).select(F.col("node").alias("doc"), "component")
-    apart = shared.select("key", "doc").join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    unsettled = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = materialize(
-        apart.join(unsettled.select("key"), "key", "left_semi").join(kept.select("doc", "n", "parity").distinct(), "doc")
-    )
-    one, two = (members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc", "component", "n", "parity"))) for side in "ab")
-    distance = reduce(
-        lambda total, i: total + F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])),
-        range(_PARITY_WORDS),
-        F.lit(0),
-    )
-    rest = (
-        one.join(two, "key")
-        .where((F.col("a_component") != F.col("b_component")) & (F.col("a_doc") < F.col("b_doc")))
-        .where(F.abs(F.col("a_n") - F.col("b_n")) <= _most_differing(percent, "a_n", "b_n"))
-        .where(distance <= _most_differing(percent, "a_n", "b_n"))
-        .select(F.col("a_doc").alias("src"), F.col("b_doc").alias("dst"))
-        .distinct()
-    )
+    rest = pairs_left_apart(shared, links, kept, percent)
     more = verified_pairs(rest, sets, percent)
     final = connected_components(links.unionByName(more)).select("node", "component")
     components = nodes.join(final, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))

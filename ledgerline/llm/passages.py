@@ -8,8 +8,10 @@ one changed piece between, is a repeated paragraph.
 
 Paragraphs are then clustered: equal ones are one node, the others meet on
 MinHash bands, are verified on the exact Jaccard similarity of their word
-shingles, and are joined into components. The first paragraph of a cluster
-stays; the others are marked for removal.
+shingles, and are joined into components. Each is first compared with the most
+central one of its bands, mostly the original of edited copies; those of a band
+that are still apart are then compared with each other. The first paragraph of a
+cluster stays; the others are marked for removal.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.parity_join import signed, verified_pairs
+from ledgerline.llm.parity_join import coarse_parity, pairs_left_apart, signed, verified_pairs
 from ledgerline.llm.words import hashed_words, mix, shingles
 from ledgerline.operators.bounded import materialize
 from ledgerline.operators.graph import connected_components
@@ -54,6 +56,32 @@ def text_pieces(words: np.ndarray) -> np.ndarray:
     return np.array([signed(value), a, b])
 
 
+_SALTS = mix(np.arange(BANDS * BAND_ROWS, dtype=np.uint64) + np.uint64(99))
+
+
+def described(words: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """A passage's node, which equal shingle sets share, its shingles, MinHash bands and coarse parities."""
+    grams = np.unique(shingles(words, SHINGLE_WORDS))
+    least = np.array([mix(grams ^ salt).min() for salt in _SALTS]).reshape(BANDS, BAND_ROWS)
+    bands = mix(least[:, 0] + mix(least[:, 1] + np.arange(BANDS, dtype=np.uint64)))
+    node = np.bitwise_xor.reduce(mix(grams), keepdims=True)
+    return int(signed(node)[0]), signed(grams), signed(bands), coarse_parity(grams)
+
+
+def similar_passages(nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) that join all ``nodes`` (node, grams, bands, parity) connected by similarity."""
+    met = nodes.select(F.col("node").alias("doc"), F.explode("bands").alias("key"))
+    sizes = met.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = materialize(met.join(sizes, "key"))
+    central = shared.groupBy("doc").agg(F.sum("members").alias("weight"))
+    leaders = shared.join(central, "doc").groupBy("key").agg(F.max_by("doc", F.struct("weight", "doc")).alias("dst"))
+    pairs = shared.join(leaders, "key").where("doc != dst").select(F.col("doc").alias("src"), "dst").distinct()
+    sets = nodes.select(F.col("node").alias("doc"), "grams")
+    links = materialize(verified_pairs(pairs, sets, percent))
+    sketches = nodes.select(F.col("node").alias("doc"), F.size("grams").alias("n"), "parity")
+    return links.unionByName(verified_pairs(pairs_left_apart(shared, links, sketches, percent), sets, percent))
+
+
 def repeated_passages(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -97,30 +125,23 @@ def repeated_passages(
     )
     spans = materialize(runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        salts = mix(np.arange(BANDS * BAND_ROWS, dtype=np.uint64) + np.uint64(99))
+    def paragraph_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, own, words in zip(batch["doc"], batch["spans"], hashed_words(batch["text"])):
-                rows = []
-                for span in own:
-                    first, last = span["first"], span["last"]
-                    grams = np.unique(shingles(words[first:last], SHINGLE_WORDS))
-                    least = np.array([mix(grams ^ salt).min() for salt in salts]).reshape(BANDS, BAND_ROWS)
-                    bands = mix(least[:, 0] + mix(least[:, 1] + np.arange(BANDS, dtype=np.uint64)))
-                    node = np.bitwise_xor.reduce(mix(grams), keepdims=True)
-                    rows.append((doc, first, last, signed(node)[0], signed(grams), signed(bands)))
-                yield pd.DataFrame(rows, columns=["doc", "first", "last", "node", "grams", "bands"])
+            rows = [
+                (doc, span["first"], span["last"], *described(words[span["first"] : span["last"]]))
+                for doc, own, words in zip(batch["doc"], batch["spans"], hashed_words(batch["text"]))
+                for span in own
+            ]
+            yield pd.DataFrame(rows, columns=["doc", "first", "last", "node", "grams", "bands", "parity"])
 
     paragraphs = materialize(
         texts.join(spans, "doc").mapInPandas(
-            described, "doc long, first int, last int, node long, grams array<long>, bands array<long>"
+            paragraph_rows,
+            "doc long, first int, last int, node long, grams array<long>, bands array<long>, parity array<long>",
         )
     )
-    nodes = materialize(paragraphs.groupBy("node").agg(F.first("grams").alias("grams"), F.first("bands").alias("bands")))
-    met = nodes.select("node", F.explode("bands").alias("band"))
-    leaders = met.groupBy("band").agg(F.min("node").alias("dst"), F.max("node").alias("far")).where("dst < far")
-    pairs = met.join(leaders, "band").where("node > dst").select(F.col("node").alias("src"), "dst").distinct()
-    links = verified_pairs(pairs, nodes.select(F.col("node").alias("doc"), "grams"), percent)
+    nodes = materialize(paragraphs.groupBy("node").agg(*(F.first(c).alias(c) for c in ("grams", "bands", "parity"))))
+    links = similar_passages(nodes, percent)
     clusters = connected_components(links).select("node", "component")
     placed = paragraphs.join(clusters, "node", "left").select(
         "doc", "first", "last", F.coalesce("component", "node").alias("cluster")

@@ -22,6 +22,8 @@ from ledgerline.llm import (
     template_lines,
     vector_search,
 )
+from ledgerline.llm.words import hashed_words
+from ledgerline.operators.graph import connected_components
 
 SCHEMA = "doc_id long, text string, doc string, node string"
 
@@ -91,6 +93,18 @@ def test_passage_in_the_middle_of_other_text_is_found(spark):
     assert len({r.cluster for r in rows}) == 1 and [r.doc_id for r in rows if r.keep] == [0]
 
 
+def test_edited_copies_are_joined_through_their_original(spark):
+    original = _prose(71, 80).split()
+    copies = [" ".join(original[:k] + [f"edit{k}"] + original[k + 1 :]) for k in range(80)]
+    rows = [passages.described(words) for words in hashed_words([" ".join(original), *copies])]
+    frame = spark.createDataFrame(
+        [(node, *(x.tolist() for x in lists)) for node, *lists in rows],
+        "node long, grams array<long>, bands array<long>, parity array<long>",
+    )
+    joined = connected_components(passages.similar_passages(frame, 80))
+    assert joined.count() == 81 and joined.select("component").distinct().count() == 1
+
+
 def test_languages_are_told_apart(spark):
     texts = [(_prose(i, 60, "abcde"), "aa") for i in range(8)] + [(_prose(i, 60, "vwxyé"), "bb") for i in range(8)]
     prototypes = language_id.learn_prototypes(spark.createDataFrame([*texts, (None, "aa"), ("x", None)], "text string, lang string"))
