@@ -4,7 +4,10 @@ Lines descend a tree of fixed depth: first by their number of tokens, then by
 their leading tokens, then to a leaf that fixes all other tokens but one
 variable field. Tokens with a digit (dates, counters, prices) are variable
 everywhere. Longer lines also reach leaves in which one third of the remaining
-tokens is variable, so "Posted by <anyone> on <date>" is one template. A leaf
+tokens is variable, so "Posted by <anyone> on <date>" is one template. A template
+needs words that stay: at least ``LEAST_WORDS``, and no fewer than it has variable
+tokens. Lines with less, such as the rows of a table of numbers, differ in what
+they say, so only their exact text is their leaf. A leaf
 reached from lines of many documents is a recurring template; the first line
 that reached it stays, all others are dropped.
 
@@ -21,15 +24,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import mix, powers, span_hashes, text_blocks, word_bounds
+from ledgerline.llm.words import CASED_CODES, mix, powers, span_hashes, text_blocks, word_bounds
 from ledgerline.operators.bounded import materialize
 
 LEADING_TOKENS = 2
 FIELD_PARTS = 3
+#: Fixed tokens with a letter and without a digit that a template has at least.
+LEAST_WORDS = 2
 _LEAST_FOR_FIELDS = LEADING_TOKENS + 2 * FIELD_PARTS
 _STEP = 0xD6E8FEB86659FD93
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 _ANY = np.uint64(0xA5A5A5A5)
+_LETTER = np.arange(256) >= 128
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+
+
+def _is_template(words: np.ndarray, variable: np.ndarray) -> np.ndarray:
+    return (words >= LEAST_WORDS) & (words >= variable)
 
 
 def line_leaves(texts: pd.Series, least_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -38,7 +49,11 @@ def line_leaves(texts: pd.Series, least_tokens: int) -> Iterator[tuple[np.ndarra
     for data, offsets in text_blocks(texts):
         starts, ends = word_bounds(data)
         digits = np.append(0, np.cumsum((data >= 48) & (data < 58)))
-        tokens = np.where(digits[ends] > digits[starts], _ANY, span_hashes(data, starts, ends))
+        letters = np.append(0, np.cumsum(_LETTER[data]))
+        varies = digits[ends] > digits[starts]
+        tokens = np.where(varies, _ANY, span_hashes(data, starts, ends))
+        variable = np.append(0, np.cumsum(varies))
+        fixed = np.append(0, np.cumsum(~varies & (letters[ends] > letters[starts])))
         breaks = np.append(0, np.cumsum(data == 10))
         line = breaks[starts]
         first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else np.zeros(0, dtype=np.int64)
@@ -56,14 +71,17 @@ def line_leaves(texts: pd.Series, least_tokens: int) -> Iterator[tuple[np.ndarra
         head = first + np.minimum(LEADING_TOKENS, count)
         node = mix(span(first, head) + count.astype(np.uint64))
         end = first + count
+        words, others = fixed[end] - fixed[first], variable[end] - variable[first]
+        exact = span_hashes(data, starts[first], ends[end - 1], CASED_CODES)
         rows = [np.arange(len(first))]
-        leaves = [mix(node + span(head, end))]
+        leaves = [np.where(_is_template(words, others), mix(node + span(head, end)), mix(exact + _ANY))]
         wide = np.flatnonzero(count >= _LEAST_FOR_FIELDS)
         for part in range(FIELD_PARTS):
             rest = end[wide] - head[wide]
             a, b = head[wide] + rest * part // FIELD_PARTS, head[wide] + rest * (part + 1) // FIELD_PARTS
-            rows.append(wide)
-            leaves.append(mix(mix(node[wide] + span(head[wide], a)) + span(b, end[wide]) + np.uint64(part + 1)))
+            kept = _is_template(words[wide] - fixed[b] + fixed[a], others[wide] - variable[b] + variable[a] + b - a)
+            rows.append(wide[kept])
+            leaves.append(mix(mix(node[wide] + span(head[wide], a)) + span(b, end[wide]) + np.uint64(part + 1))[kept])
         at = np.concatenate(rows)
         word = first[at]
         text = np.searchsorted(offsets, starts[word], side="right") - 1

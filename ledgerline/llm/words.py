@@ -37,6 +37,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _CODES = _byte_codes()
+#: Codes that tell upper from lower case.
+CASED_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -62,10 +64,10 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte span; equal lower-cased bytes give equal hashes anywhere."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """Hash of each byte span; equal bytes, by default lower-cased, give equal hashes anywhere."""
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * powers(_BASE, len(data)), out=total[1:])
+    np.cumsum(codes[data] * powers(_BASE, len(data)), out=total[1:])
     return mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
 
 

@@ -76,6 +76,12 @@ def test_recurring_lines_go_but_their_first_stays(spark):
     assert [r.text for r in rows[6:]] == ODD and rows[0].doc == "x"
 
 
+def test_rows_of_number_tables_stay(spark):
+    tables = ["\n".join(f"{i}.{k} {i * k} | {k} 7{i}" for k in range(1, 5)) for i in range(8)]
+    rows = template_lines.drop_recurring_lines(_frame(spark, tables)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == tables
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     items = [_prose(50, 30), _prose(51, 12), None, ""]
     texts = [f"{_prose(1, 3000)} {items[0]} {_prose(2, 500)}", f"{_prose(3, 40)} {items[1].upper()}", _prose(4, 300), *ODD]
