@@ -31,10 +31,13 @@ LEADING_TOKENS = 2
 FIELD_PARTS = 3
 #: Fixed tokens with a letter and without a digit that a template has at least.
 LEAST_WORDS = 2
+#: Two documents don't share so many fixed words in one line by chance.
+LONG_LINE_WORDS = 20
 _LEAST_FOR_FIELDS = LEADING_TOKENS + 2 * FIELD_PARTS
 _STEP = 0xD6E8FEB86659FD93
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 _ANY = np.uint64(0xA5A5A5A5)
+_LONG = np.uint64(1)
 _LETTER = np.arange(256) >= 128
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 
@@ -43,8 +46,11 @@ def _is_template(words: np.ndarray, variable: np.ndarray) -> np.ndarray:
     return (words >= LEAST_WORDS) & (words >= variable)
 
 
-def line_leaves(texts: pd.Series, least_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(text number, line number, leaf) of every line of each block of texts, one row for each leaf."""
+def line_leaves(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text number, line number, leaf) of every line of each block of texts, one row for each leaf.
+
+    Odd leaves are those of long lines, which recur from two documents on.
+    """
     seen = 0
     for data, offsets in text_blocks(texts):
         starts, ends = word_bounds(data)
@@ -58,8 +64,6 @@ def line_leaves(texts: pd.Series, least_tokens: int) -> Iterator[tuple[np.ndarra
         line = breaks[starts]
         first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else np.zeros(0, dtype=np.int64)
         count = np.diff(np.append(first, len(line)))
-        long_enough = count >= least_tokens
-        first, count = first[long_enough], count[long_enough]
 
         total = np.zeros(len(tokens) + 1, dtype=np.uint64)
         np.cumsum(tokens * powers(_STEP, len(tokens)), out=total[1:])
@@ -75,13 +79,14 @@ def line_leaves(texts: pd.Series, least_tokens: int) -> Iterator[tuple[np.ndarra
         exact = span_hashes(data, starts[first], ends[end - 1], CASED_CODES)
         rows = [np.arange(len(first))]
         leaves = [np.where(_is_template(words, others), mix(node + span(head, end)), mix(exact + _ANY))]
+        leaves[0] = leaves[0] & ~_LONG | (_is_template(words, others) & (words >= LONG_LINE_WORDS)).astype(np.uint64)
         wide = np.flatnonzero(count >= _LEAST_FOR_FIELDS)
         for part in range(FIELD_PARTS):
             rest = end[wide] - head[wide]
             a, b = head[wide] + rest * part // FIELD_PARTS, head[wide] + rest * (part + 1) // FIELD_PARTS
             kept = _is_template(words[wide] - fixed[b] + fixed[a], others[wide] - variable[b] + variable[a] + b - a)
             rows.append(wide[kept])
-            leaves.append(mix(mix(node[wide] + span(head[wide], a)) + span(b, end[wide]) + np.uint64(part + 1))[kept])
+            leaves.append(mix(mix(node[wide] + span(head[wide], a)) + span(b, end[wide]) + np.uint64(part + 1))[kept] & ~_LONG)
         at = np.concatenate(rows)
         word = first[at]
         text = np.searchsorted(offsets, starts[word], side="right") - 1
@@ -94,13 +99,13 @@ def drop_recurring_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     least_documents: int = 5,
-    least_tokens: int = 3,
 ) -> DataFrame:
     """``documents`` with recurring lines taken out of the text, and the column ``lines_dropped``.
 
-    A template recurs when at least ``least_documents`` documents have it. Its
-    first line, by document id and line number, stays. Lines with fewer than
-    ``least_tokens`` tokens stay. Repeated rows count as one document and keep
+    A template recurs when at least ``least_documents`` documents have it, or two
+    if it fixes ``LONG_LINE_WORDS`` words and leaves only tokens with digits open.
+    Its first line, by document id and line number, stays. Lines of every length
+    count, but for blank ones. Repeated rows count as one document and keep
     the same lines. Null and empty texts, and rows with a null id, stay as they
     are with nothing dropped; other columns are unchanged. A text that loses
     all its lines becomes empty.
@@ -110,7 +115,7 @@ def drop_recurring_lines(
     def leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             docs, versions = batch["doc"].to_numpy(), batch["version"].to_numpy()
-            for text, line, leaf in line_leaves(batch["text"], least_tokens):
+            for text, line, leaf in line_leaves(batch["text"]):
                 yield pd.DataFrame({"leaf": leaf, "doc": docs[text], "version": versions[text], "line": line})
 
     texts = documents.where(F.col(id_col).isNotNull()).select(
@@ -123,7 +128,7 @@ def drop_recurring_lines(
         .agg(F.min(place).alias("first"))
         .groupBy("leaf")
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc", "first")).alias("kept"))
-        .where(F.col("documents") >= least_documents)
+        .where(F.col("documents") >= F.when(F.col("leaf") % 2 != 0, min(2, least_documents)).otherwise(least_documents))
         .select("leaf", F.col("kept.doc").alias("kept_doc"), F.col("kept.first").alias("kept_place"))
     )
     dropped = (

@@ -76,6 +76,14 @@ def test_recurring_lines_go_but_their_first_stays(spark):
     assert [r.text for r in rows[6:]] == ODD and rows[0].doc == "x"
 
 
+def test_short_lines_recur_and_long_ones_from_two_documents_on(spark):
+    short = [f"{_prose(i, 12)}\nRead on.\nMore" for i in range(5)]
+    long = [f"{_prose(10 + i, 12)}\n{_prose(99, 60)}\n{_prose(98, 9)}" for i in range(2)]
+    rows = template_lines.drop_recurring_lines(_frame(spark, short + long)).orderBy("doc_id").collect()
+    assert [r.lines_dropped for r in rows] == [0, 2, 2, 2, 2, 0, 1]
+    assert rows[1].text == _prose(1, 12) and rows[6].text == f"{_prose(11, 12)}\n{_prose(98, 9)}"
+
+
 def test_rows_of_number_tables_stay(spark):
     tables = ["\n".join(f"{i}.{k} {i * k} | {k} 7{i}" for k in range(1, 5)) for i in range(8)]
     rows = template_lines.drop_recurring_lines(_frame(spark, tables)).orderBy("doc_id").collect()
