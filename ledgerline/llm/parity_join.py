@@ -8,6 +8,12 @@ where ``d`` follows from their sizes; with ``d + 1`` blocks at least one block
 must agree. Documents therefore meet on equal blocks, size band by size band,
 and every candidate pair is verified on the exact sets.
 
+Blocks without an n-gram are no meeting point, as all sparse sketches share
+them. A set that fills more than ``d`` blocks still meets all it links with, as
+one of those must agree. The few sets that fill fewer also meet each other on
+their least n-grams: sets that link have the least of their common n-grams
+among the first ``n - ceil(n * percent / 100) + 1`` of either.
+
 Documents with equal sets are one node, so copies are never paired. Within a
 block value, documents are first compared with one common partner each; only
 documents that are still in different components afterwards are compared with
@@ -32,9 +38,7 @@ from ledgerline.operators.bounded import materialize
 from ledgerline.operators.graph import connected_components
 
 MAX_BLOCKS = 40
-#: Blocks beyond the guarantee. Blocks without an n-gram are no meeting point,
-#: as all sparse sketches share them; with these, similar small sets still
-#: share a filled one, but for about one pair in 50,000.
+#: Blocks beyond the guarantee; with these, few small sets need to meet on single n-grams.
 _SPARE_BLOCKS = 8
 _BAND_RATIO = 1.5
 _PARITY_WORDS = 4
@@ -60,8 +64,8 @@ def _xor_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def _block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of a set: one for each block used, in each size band where it can have partners."""
+def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Join keys of a set of sorted n-grams, in each size band where it can have partners."""
     size = len(grams)
     band = int(np.searchsorted(_EDGES, size, side="right")) - 1
     keys = []
@@ -79,6 +83,9 @@ def _block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         parity = _xor_by(place[inside].astype(np.int64), grams[inside], used)
         filled = np.flatnonzero(parity)
         keys.append(mix(parity[filled] + mix(filled.astype(np.uint64) + np.uint64((at + 1) << 20))))
+        if used == blocks and len(filled) <= differing:
+            least = grams[: size + 1 + -percent * size // 100]
+            keys.append(mix(least + mix(np.full(1, (at + 1) << 40, dtype=np.uint64))))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
@@ -96,7 +103,7 @@ def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 ones.append(signed(np.bitwise_xor.reduce(grams, keepdims=True))[0] if len(grams) else 0)
                 twos.append(signed(np.sum(mix(grams + np.uint64(7)), keepdims=True, dtype=np.uint64))[0] if len(grams) else 0)
                 parities.append(coarse_parity(grams))
-                keys.append(signed(_block_keys(grams, percent)) if len(grams) else np.zeros(0, dtype=np.int64))
+                keys.append(signed(block_keys(grams, percent)) if len(grams) else np.zeros(0, dtype=np.int64))
             lists = {"parity": pd.Series(parities, dtype=object), "keys": pd.Series(keys, dtype=object)}
             yield pd.DataFrame({"doc": batch["doc"], "n": counts, "set_a": ones, "set_b": twos, **lists})
 

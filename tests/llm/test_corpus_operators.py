@@ -68,6 +68,15 @@ def test_near_duplicates_match_brute_force(spark, copies):
     ]
 
 
+@pytest.mark.parametrize("size, percent", [(5, 80), (7, 85), (10, 80), (14, 85)])
+def test_small_sets_that_link_always_meet(size, percent):
+    drawn = np.sort(np.random.default_rng(size).integers(1, 1 << 63, (8000, size), dtype=np.uint64), axis=1)
+    differing = size * (100 - percent) // 100
+    for i, grams in enumerate(drawn):
+        other = np.delete(grams, (i + np.arange(differing)) % size)
+        assert np.intersect1d(parity_join.block_keys(grams, percent), parity_join.block_keys(other, percent)).size
+
+
 def test_recurring_lines_go_but_their_first_stays(spark):
     texts = [f"{_prose(i, 12)}\nPosted by user{i} on day {i} of spring\n{_prose(100 + i, 12)}" for i in range(6)] + ODD
     rows = template_lines.drop_recurring_lines(_frame(spark, texts)).orderBy("doc_id").collect()
