@@ -1,10 +1,12 @@
 """Repeated passages across documents, by paragraph MinHash banding.
 
 Passages are copied into the middle of other text, so line breaks don't bound
-them. Texts are first cut into short pieces at content-defined places (a word
-pair whose hash is the least around it), which fall alike in every copy. Pieces
-that occur in only one document are dropped; what remains in a row, with at most
-one changed piece between, is a repeated paragraph.
+them. Of every ``WINDOW`` runs of ``ANCHOR_WORDS`` words in a row, the one with the
+least hash is an anchor, so copies of a passage share an anchor in every stretch of
+``WINDOW + ANCHOR_WORDS - 1`` words. Anchors that occur in several documents, with
+few words between, are extended word by word as far as another document has the
+same words. What then has at most ``BRIDGED_WORDS`` changed words between is one
+repeated paragraph.
 
 Paragraphs are then clustered: equal ones are one node, the others meet on
 MinHash bands, are verified on the exact Jaccard similarity of their word
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.parity_join import coarse_parity, pairs_left_apart, signed, verified_pairs
@@ -28,32 +30,71 @@ from ledgerline.llm.words import hashed_words, mix, shingles
 from ledgerline.operators.bounded import materialize
 from ledgerline.operators.graph import connected_components
 
-#: A cut is the least word pair among so many on either side.
-_REACH = 5
+ANCHOR_WORDS = 8
+WINDOW = 16
+BRIDGED_WORDS = 12
 SHINGLE_WORDS = 5
 #: At a similarity of 0.8, 16 bands of 2 find all but one pair in ten million.
 BANDS, BAND_ROWS = 16, 2
 
 
-def piece_cuts(words: np.ndarray) -> np.ndarray:
-    """Word offsets at which a text's pieces start, and its length; ties take the first of equals."""
-    if len(words) <= 2 * _REACH + 2:
-        return np.array([0, len(words)])
-    pairs = mix(words[:-1] * np.uint64(3) + words[1:])
-    around = np.lib.stride_tricks.sliding_window_view(pairs, 2 * _REACH + 1)
-    least = np.flatnonzero(around.argmin(axis=1) == _REACH) + _REACH
-    return np.concatenate([[0], least, [len(words)]])
-
-
-def text_pieces(words: np.ndarray) -> np.ndarray:
-    """(piece hash, first word, last word) of a text's pieces, a column each."""
-    cuts = piece_cuts(words)
-    a, b = cuts[:-1], cuts[1:]
-    total = np.append(np.uint64(0), np.cumsum(words))
-    # Sums of words forget their order; sums of neighbouring pairs keep it.
-    pairs = np.append(np.uint64(0), np.cumsum(np.append(mix(words[:-1] * np.uint64(5) + words[1:]), np.uint64(0))))
-    value = mix(total[b] - total[a] + mix(pairs[b - 1] - pairs[a]))
-    return np.array([signed(value), a, b])
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+
+
+def text_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of a text's anchors; ties take the first of equals."""
+    if len(words) < ANCHOR_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    grams = shingles(words, ANCHOR_WORDS)
+    around = np.lib.stride_tricks.sliding_window_view(grams, min(WINDOW, len(grams)))
+    at = np.unique(around.argmin(axis=1) + np.arange(len(around)))
+    return at, signed(grams[at])
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of words, with those joined that have at most ``BRIDGED_WORDS`` words between."""
+    out: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if out and first - out[-1][1] <= BRIDGED_WORDS:
+            out[-1] = (out[-1][0], max(last, out[-1][1]))
+        else:
+            out.append((first, last))
+    return out
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(doc, first, last, head, tail): spans of each text's repeated anchors, with the anchors at their ends."""
+    for batch in batches:
+        rows = []
+        for doc, own in zip(batch["doc"], batch["anchors"]):
+            at = {place["first"]: place["anchor"] for place in own}
+            for first, last in joined_spans([(a, a + ANCHOR_WORDS) for a in at]):
+                rows.append((doc, first, last, at[first], at[last - ANCHOR_WORDS]))
+        yield pd.DataFrame(rows, columns=["doc", "first", "last", "head", "tail"])
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(stretch, doc, first, last): each stretch of up to ``WINDOW`` words from an anchor outwards, named by all its words."""
+    for batch in batches:
+        made = [np.zeros((4, 0), dtype=np.int64)]
+        for doc, own, words in zip(batch["doc"], batch["sites"], hashed_words(batch["text"])):
+            at, side = (np.array([site[c] for site in own], dtype=np.int64) for c in ("first", "side"))
+            edge = np.where(side < 0, at, at + ANCHOR_WORDS)
+            value = np.array([site["anchor"] for site in own], dtype=np.int64).view(np.uint64) + side.view(np.uint64)
+            for length in range(1, WINDOW + 1):
+                word = np.where(side < 0, edge - length, edge + length - 1)
+                inside = (word >= 0) & (word < len(words))
+                value, edge, side, word = value[inside], edge[inside], side[inside], word[inside]
+                if not len(value):
+                    break
+                value = mix(value * _STEP + words[word])
+                made.append(np.array([signed(value), np.full(len(word), doc), np.minimum(word, edge), np.maximum(word + 1, edge)]))
+        yield pd.DataFrame(np.concatenate(made, axis=1).T, columns=["stretch", "doc", "first", "last"])
+
+
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that more than one document has."""
+    return rows.groupBy(key).agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select(key)
 
 
 _SALTS = mix(np.arange(BANDS * BAND_ROWS, dtype=np.uint64) + np.uint64(99))
@@ -91,7 +132,8 @@ def repeated_passages(
 ) -> DataFrame:
     """(id, first_word, last_word, n_words, cluster, keep) for every repeated passage.
 
-    A passage has at least ``least_words`` words and recurs in another document;
+    A passage has at least ``least_words`` words and recurs in another document,
+    but for short changes; shorter ones than an anchor's reach can be missed;
     words are numbered from 0, ``last_word`` is exclusive. ``cluster`` names
     passages whose similarity is at least ``percent`` / 100, directly or through
     others; ``keep`` marks its first by document id and place. Null and blank
@@ -102,35 +144,39 @@ def repeated_passages(
         "doc is not null and text is not null"
     )
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            made = [text_pieces(words) if len(words) else np.zeros((3, 0), np.int64) for words in hashed_words(batch["text"])]
+            made = [np.array(text_anchors(words)) for words in hashed_words(batch["text"])]
             if made:
-                piece, first, last = np.concatenate(made, axis=1)
-                doc = np.repeat(batch["doc"].to_numpy(), [rows.shape[1] for rows in made])
-                yield pd.DataFrame({"piece": piece, "first": first, "last": last, "doc": doc})
-
-    found = materialize(texts.mapInPandas(pieces, "piece long, first int, last int, doc long").distinct())
-    shared = found.groupBy("piece").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    along = Window.partitionBy("doc").orderBy("first")
-    # A new paragraph starts where more than one piece's length of words is not shared.
-    gap = F.col("first") - F.lag("last", 1, -1000).over(along)
-    runs = (
-        found.join(shared.select("piece"), "piece", "left_semi")
-        .withColumn("starts", (gap > 2 * _REACH + 2).cast("int"))
-        .withColumn("run", F.sum("starts").over(along))
-        .groupBy("doc", "run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .where(F.col("last") - F.col("first") >= least_words)
+                first, anchor = np.concatenate(made, axis=1)
+                doc = np.repeat(batch["doc"].to_numpy(), [own.shape[1] for own in made])
+                yield pd.DataFrame({"anchor": anchor, "doc": doc, "first": first})
+
+    found = materialize(texts.mapInPandas(anchor_rows, "anchor long, doc long, first int"))
+    repeated = found.join(_in_several(found, "anchor"), "anchor", "left_semi").groupBy("doc")
+    runs = materialize(
+        repeated.agg(F.collect_set(F.struct("first", "anchor")).alias("anchors")).mapInPandas(
+            _runs, "doc long, first int, last int, head long, tail long"
+        )
+    )
+    # Only at anchors where some document's span ends must the words beside them be compared.
+    heads = runs.select(F.col("head").alias("anchor"), F.lit(-1).alias("side"))
+    ends = heads.unionByName(runs.select(F.col("tail").alias("anchor"), F.lit(1).alias("side"))).distinct()
+    sites = found.join(ends, "anchor").groupBy("doc").agg(F.collect_set(F.struct("anchor", "side", "first")).alias("sites"))
+    stretches = materialize(
+        texts.join(sites, "doc").mapInPandas(_stretches, "stretch long, doc long, first int, last int")
     )
-    spans = materialize(runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    extended = stretches.join(_in_several(stretches, "stretch"), "stretch", "left_semi")
+    parts = runs.select("doc", "first", "last").unionByName(extended.select("doc", "first", "last"))
+    spans = materialize(parts.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
     def paragraph_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (doc, span["first"], span["last"], *described(words[span["first"] : span["last"]]))
+                (doc, first, last, *described(words[first:last]))
                 for doc, own, words in zip(batch["doc"], batch["spans"], hashed_words(batch["text"]))
-                for span in own
+                for first, last in joined_spans([(part["first"], min(part["last"], len(words))) for part in own])
+                if last - first >= least_words
             ]
             yield pd.DataFrame(rows, columns=["doc", "first", "last", "node", "grams", "bands", "parity"])
 

@@ -116,6 +116,18 @@ def test_passage_in_the_middle_of_other_text_is_found(spark):
     assert len({r.cluster for r in rows}) == 1 and [r.doc_id for r in rows if r.keep] == [0]
 
 
+def test_passages_are_found_whole_from_the_least_length_on(spark):
+    texts, expected = [], set()
+    for i in range(30):
+        passage = _prose(200 + i, 30 + i).split()
+        changed = [*passage[:29], "changed", *passage[30:]] if i == 29 else passage
+        for own in (passage, changed):
+            expected.add((len(texts), 50, 80 + i))
+            texts.append(" ".join([_prose(1000 + len(texts), 50), *own, _prose(2000 + len(texts), 50)]))
+    rows = passages.repeated_passages(_frame(spark, texts)).collect()
+    assert {(r.doc_id, r.first_word, r.last_word) for r in rows} == expected
+
+
 def test_edited_copies_are_joined_through_their_original(spark):
     original = _prose(71, 80).split()
     copies = [" ".join(original[:k] + [f"edit{k}"] + original[k + 1 :]) for k in range(80)]
