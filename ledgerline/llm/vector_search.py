@@ -81,7 +81,8 @@ def _best(q_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k:
     others = ids != q_id
     ids, vectors = ids[others], vectors[others]
     score = (vectors * query).sum(axis=1) / (np.linalg.norm(vectors, axis=1) * np.linalg.norm(query))
-    order = np.lexsort((ids, -score))[:k]
+    order = np.lexsort((ids, -score))
+    order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
     return ids[order], score[order]
 
 
@@ -119,9 +120,12 @@ def nearest(
                 codes = np.frombuffer(row.codes, np.uint8).reshape(len(ids), -1)
                 unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
                 likely, error = estimates(codes, np.frombuffer(row.aligned), unit, turn)
-                # One more than k: the query itself may be among them.
-                place = max(0, len(ids) - k - 1)
-                floor = np.partition(likely - error[:, None], place, axis=0)[place]
+                # An id counts once, by its best row. One more than k: the query itself may be among them.
+                by_id = np.argsort(ids, kind="stable")
+                starts = np.flatnonzero(np.append(True, np.diff(ids[by_id]) != 0))
+                least = np.maximum.reduceat((likely - error[:, None])[by_id], starts, axis=0)
+                place = max(0, len(least) - k - 1)
+                floor = np.partition(least, place, axis=0)[place]
                 chosen = likely + error[:, None] >= floor
                 for j, q_id in enumerate(q_ids):
                     near = np.flatnonzero(chosen[:, j])

@@ -240,6 +240,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert len(found) == 300 and hits >= 0.99 * len(found)
 
 
+def test_repeated_vectors_leave_room_for_other_neighbours(spark):
+    matrix = np.random.default_rng(6).standard_normal((9, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix) for _ in range(12)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = vector_search.nearest(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    cosine = matrix @ matrix[0] / np.linalg.norm(matrix, axis=1)
+    assert [r.vec_id for r in found] == [i for i in np.argsort(-cosine).tolist() if i][:5]
+
+
 def test_empty_tables(spark, model_file):
     none = _frame(spark, ["x"]).limit(0)
     benchmark = none.select(F.col("doc_id").alias("item_id"), "text")
