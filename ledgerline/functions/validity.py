@@ -48,25 +48,6 @@ def rules(types: list[str] | None = None) -> list[tuple[str, Column]]:
     ]
 
 
-# Rule names in reporting order (the same order as ``rules``).
-RULE_NAMES = [
-    "amount_null",
-    "amount_not_positive",
-    "step_null",
-    "step_negative",
-    "type_null",
-    "type_unknown",
-    "nameorig_null",
-    "nameorig_blank",
-    "namedest_null",
-    "namedest_blank",
-    "oldbalanceorg_null",
-    "newbalanceorig_null",
-    "oldbalancedest_null",
-    "newbalancedest_null",
-]
-
-
 def is_valid(types: list[str] | None = None) -> Column:
     """True when the row passes every rule; never null.
 

@@ -63,18 +63,19 @@ CSV_OPTIONS = {
 }
 
 
-def read_exports(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str | list[str], pattern: str = "*.csv", line_breaks_in_fields: bool = False
+) -> DataFrame:
     """All CSV exports under ``path``, every field as text.
 
     Every file's header is checked against the first file's (letter case
     aside), so a file with columns in another order fails the read instead
-    of shifting values into the wrong columns.
+    of shifting values into the wrong columns. With ``line_breaks_in_fields``
+    quoted fields may hold line breaks; each file is then read by one task, as
+    it can't be split at line ends.
     """
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **CSV_OPTIONS).csv(path)
-
-
-def _read_csv(spark: SparkSession, files: list[str]) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).csv(files)
+    options = {**CSV_OPTIONS, "multiLine": line_breaks_in_fields}
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **options).csv(path)
 
 
 def require_columns(columns: list[str]) -> None:
@@ -85,7 +86,7 @@ def require_columns(columns: list[str]) -> None:
 
 
 def _number_lines(
-    spark: SparkSession, scan: DataFrame, exports_path: str, low: int, high: int | None
+    spark: SparkSession, scan: DataFrame, low: int, high: int | None, line_breaks_in_fields: bool
 ) -> tuple[DataFrame, int]:
     """Lines with their 1-based ``ordinal`` in (path, line) order, and the total.
 
@@ -97,21 +98,20 @@ def _number_lines(
     """
     if low == 0 and high is None:
         return with_file_ordinals(scan, "ordinal")
-    located = scan.select(F.col("_metadata.file_path").alias("__uri"), *file_split_columns())
-    per_file = located.groupBy("__uri", "__path").agg(F.count(F.lit(1)).alias("__lines"))
+    per_file = scan.select(*file_split_columns()).groupBy("__path").agg(F.count(F.lit(1)).alias("__lines"))
     before = Window.orderBy("__path").rowsBetween(Window.unboundedPreceding, -1)
     starts = small_side(
-        per_file.select("__uri", "__lines", F.coalesce(F.sum("__lines").over(before), F.lit(0)).alias("__start"))
+        per_file.select("__path", "__lines", F.coalesce(F.sum("__lines").over(before), F.lit(0)).alias("__start"))
     )
     total = int(starts.agg(F.sum("__lines")).first()[0] or 0)
     overlap = F.col("__start") + F.col("__lines") > F.lit(low)
     if high is not None:
         overlap = overlap & (F.col("__start") < F.lit(high))
-    touched = starts.where(overlap).select("__uri", "__start").collect()
+    touched = starts.where(overlap).select("__path", "__start").collect()
     if not touched:
         return scan.limit(0).withColumn("ordinal", F.lit(0).cast("bigint")), total
     first = min(r["__start"] for r in touched)
-    subset = _read_csv(spark, [r["__uri"] for r in touched])
+    subset = read_exports(spark, [r["__path"] for r in touched], "*", line_breaks_in_fields)
     require_columns([c.lower() for c in subset.columns])
     numbered, _ = with_file_ordinals(subset, "ordinal")
     return numbered.withColumn("ordinal", F.col("ordinal") + F.lit(int(first))), total
@@ -137,19 +137,20 @@ def ingest_exports(
     limit: int | None = None,
     batch_id: str | None = None,
     loaded_at: dt.datetime | None = None,
+    line_breaks_in_fields: bool = False,
 ) -> IngestResult:
-    """Load a slice of the exports as one batch; see the module docstring."""
+    """Load a slice of the exports as one batch; see the module docstring and ``read_exports``."""
     if mode not in ("replace", "append"):
         raise ValueError("mode is 'replace' or 'append'")
     batch = batch_id or str(uuid.uuid4())
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    scan = read_exports(spark, exports_path)
+    scan = read_exports(spark, exports_path, line_breaks_in_fields=line_breaks_in_fields)
     if not scan.columns:
         raise ValueError(f"no CSV export found under {exports_path}")
     require_columns([c.lower() for c in scan.columns])
 
     low, high = slice_bounds(offset, limit)
-    numbered, total = _number_lines(spark, scan, exports_path, low, high)
+    numbered, total = _number_lines(spark, scan, low, high, line_breaks_in_fields)
     if total <= low or (high is not None and high <= low):
         raise ValueError(f"no export line in the slice after line {low} of {total}")
     base = largest_id(spark, landing_path) if mode == "append" else 0

@@ -99,8 +99,3 @@ def replace_rows(
     statements = [f"ALTER TABLE {table} RENAME TO {retired.split('.')[-1]}"] if exists else []
     statements.append(f"ALTER TABLE {staging} RENAME TO {short}")
     _execute(df.sparkSession, url, properties, statements)
-
-
-def with_decimal_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Cast columns to the database's declared types before a write."""
-    return df.select(*[F.col(c).cast(columns[c]).alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -12,6 +12,10 @@ Old versions stay until an operator archives them.
 Appends add files to the live folder. Increments that must be retried safely
 go to their own partition and are rewritten with dynamic partition overwrite,
 which touches only the partitions present in the written DataFrame.
+
+Text columns that partition a table stay data columns: as folder names null and
+'' would be one, and '001' would read back as a number. Each gets a partition
+column ``<name>_key`` instead, whose folder tells all values apart.
 """
 
 from __future__ import annotations
@@ -95,6 +99,13 @@ def read_table(
     return df
 
 
+def _keyed(df: DataFrame, partition_by: list[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with a key for each text column in ``partition_by``, and the columns to partition by."""
+    text = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    keys = {f"{c}_key": F.coalesce(F.concat(F.lit("is-"), F.col(c)), F.lit("none")) for c in text}
+    return df.withColumns(keys), [f"{c}_key" if c in text else c for c in partition_by]
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as the table's new contents; returns the version folder.
 
@@ -106,9 +117,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     number = (_version_number(existing[-1]) + 1) if existing else 1
     version = f"{VERSION_PREFIX}{number:012d}-{uuid.uuid4().hex[:8]}"
     target = f"{path.rstrip('/')}/{version}"
+    df, columns = _keyed(df, partition_by or [])
     writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if columns:
+        writer = writer.partitionBy(*columns)
     writer.parquet(target)
     return target
 
@@ -123,10 +135,11 @@ def _require_partitions(spark: SparkSession, path: str) -> None:
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add ``df``'s rows to the table, creating it on first use."""
+    df, columns = _keyed(df, partition_by or [])
     writer = df.write.mode("append")
-    if partition_by:
+    if columns:
         _require_partitions(df.sparkSession, path)
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*columns)
     writer.parquet(live_folder(df.sparkSession, path))
 
 
@@ -137,10 +150,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     increments and per-batch recomputation idempotent.
     """
     _require_partitions(df.sparkSession, path)
+    df, columns = _keyed(df, partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(*columns)
         .parquet(live_folder(df.sparkSession, path))
     )
 
@@ -154,7 +168,10 @@ def clear_partition(spark: SparkSession, path: str, column: str, value: object)
     folder = live_folder(spark, path)
     if not path_exists(spark, folder):
         return
-    held = spark.read.parquet(folder).where(F.col(column).eqNullSafe(F.lit(value)))
+    rows = spark.read.parquet(folder)
+    if f"{column}_key" in rows.columns:
+        column, value = f"{column}_key", "none" if value is None else f"is-{value}"
+    held = rows.where(F.col(column).eqNullSafe(F.lit(value)))
     located = held.select(F.col("_metadata.file_path")).first()
     if located is not None:
         own = unquote(located[0].rsplit("/", 1)[0])

@@ -129,3 +129,11 @@ def test_numbers_at_the_edge_of_the_parser(spark):
     texts = ["12\n", "1.9999999999999999999", "0e400", "-1.99", "1.5e1"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r[0] for r in rows.orderBy("i").select(parse_int(F.col("t"))).collect()] == [0, 1, 0, -1, 15]
+
+
+def test_line_breaks_inside_quoted_fields(spark, workdir):
+    root = os.path.join(workdir, "broken")
+    _write(root, "a=%2F/x.csv", [_line(1), _line(2, name='"C\n2"'), _line(3)])
+    landing = os.path.join(workdir, "landing")
+    loaded = ingest.ingest_exports(spark, root, landing, offset=1, limit=2, line_breaks_in_fields=True).loaded
+    assert sorted((r["id"], r["nameorig"]) for r in loaded.collect()) == [(1, "C\n2"), (2, "C1")]

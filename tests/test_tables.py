@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import new_workspace
 from ledgerline.sources.tables import (
     append_table,
+    clear_partition,
     live_folder,
     read_table,
     replace_partitions,
@@ -73,3 +74,14 @@ def test_unpartitioned_tables_take_no_partitions(spark, workdir):
     with pytest.raises(ValueError, match="not partitioned"):
         append_table(spark.range(2).withColumn("part", F.lit(1)), path, ["part"])
     assert _ids(read_table(spark, path)) == [0, 1, 2]
+
+
+def test_text_partitions_tell_all_values_apart(spark, workdir):
+    path = f"{workdir}/t"
+    batches = ["1", "001", "batch-a", "", None, "a/b=c %"]
+    rows = spark.createDataFrame(list(enumerate(batches)), "id long, batch_id string")
+    replace_table(rows, path, ["batch_id"])
+    assert {tuple(r) for r in read_table(spark, path, rows.schema).collect()} == set(enumerate(batches))
+    for gone, value in enumerate(batches):
+        clear_partition(spark, path, "batch_id", value)
+        assert _ids(read_table(spark, path, rows.schema)) == list(range(gone + 1, len(batches)))
