@@ -22,7 +22,7 @@ from ledgerline.functions.enrich import transaction_day
 from ledgerline.functions.validity import is_valid
 from ledgerline.operators.bounded import materialize, small_side
 from ledgerline.operators.transform import enrich
-from ledgerline.schema import SNAPSHOT_COLUMNS
+from ledgerline.schema import DATA_COLUMNS, SNAPSHOT_COLUMNS
 
 
 def step_histogram(landing: DataFrame) -> DataFrame:
@@ -134,3 +134,26 @@ def reconcile_by_day(landing: DataFrame) -> DataFrame:
         F.sum("valid_rows").alias("snapshot_rows"), F.sum(published).alias("incremental_rows")
     )
     return totals.withColumn("missing_rows", F.col("snapshot_rows") - F.col("incremental_rows"))
+
+
+def load_coverage(exported: DataFrame, landing: DataFrame) -> DataFrame:
+    """Transactions that the landing table holds more or less often than the export files.
+
+    ``exported`` has typed export lines with their ``source_file``. Lines and
+    rows are the same transaction when equal in all data columns. Both sides are
+    counted in one aggregation, so neither is joined and repeats combine early.
+    """
+    lines = exported.select(*DATA_COLUMNS, F.lit(1).alias("exported"), "source_file")
+    rows = landing.select(*DATA_COLUMNS, F.lit(0).alias("exported"), F.lit(None).cast("string").alias("source_file"))
+    missing = F.col("export_rows") - F.col("landing_rows")
+    return (
+        lines.unionByName(rows)
+        .groupBy(*DATA_COLUMNS)
+        .agg(
+            F.sum("exported").alias("export_rows"),
+            F.sum(1 - F.col("exported")).alias("landing_rows"),
+            F.min("source_file").alias("first_file"),
+        )
+        .where(missing != 0)
+        .select(*DATA_COLUMNS, "export_rows", "landing_rows", missing.alias("missing_rows"), "first_file")
+    )

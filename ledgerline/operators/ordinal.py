@@ -58,6 +58,25 @@ def with_positions(
     )
 
 
+def with_running_totals(df: DataFrame, group: str, order: str, values: list[str]) -> DataFrame:
+    """``df``, one row per ``group`` and ``order``, with ``total_<value>``: each value's sum over the group up to the row.
+
+    Works like ``with_positions``: totals inside ranges of the order, plus the
+    totals of the group's earlier ranges, so one large group is spread over tasks.
+    """
+    tagged = materialize(df.repartitionByRange(group, order).withColumn(_PART, F.spark_partition_id()))
+    earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    bases = small_side(
+        tagged.groupBy(group, _PART)
+        .agg(*(F.sum(v).alias(v) for v in values))
+        .select(group, _PART, *(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"__{v}") for v in values))
+    )
+    inside = Window.partitionBy(group, _PART).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return tagged.join(bases, [group, _PART]).select(
+        *df.columns, *((F.sum(v).over(inside) + F.col(f"__{v}")).alias(f"total_{v}") for v in values)
+    )
+
+
 def _offsets(counts: DataFrame, key: str | list[str], order: list[str] | None = None) -> DataFrame:
     """Start offset of each group: rows of all groups before it.
 

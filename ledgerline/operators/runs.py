@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.coerce import plain_timestamp
-from ledgerline.operators.ordinal import with_positions
+from ledgerline.operators.bounded import materialize
+from ledgerline.operators.ordinal import with_positions, with_running_totals
 
 PARTIAL_FIELDS = ["first_event", "last_event", "started", "finished", "success", "failed"]
 FINISHED_STATUSES = ["success", "failed"]
@@ -183,3 +184,40 @@ def runs_per_day(state: DataFrame) -> DataFrame:
         F.col("first_event.job_type").alias("job_type"),
         F.col("last_event.status").alias("status"),
     ).agg(F.count(F.lit(1)).alias("runs"))
+
+
+def run_overlaps(state_rows: DataFrame) -> DataFrame:
+    """For each finished run, how many others ran at the same time, in all and of its job type.
+
+    Runs overlap when each starts strictly before the other finishes. Runs
+    without both times, or finishing before they start, are left out.
+
+    No runs are paired. Those overlapping a run are the ones that start before
+    it finishes, less those finished by its start, itself aside. Both are read
+    off running totals over time. Runs of no length at the very moment of
+    another such run are among the second but not the first, and are added back.
+    """
+    runs = materialize(
+        state_rows.where("started_at <= finished_at").select("id", "job_type", "status", "started_at", "finished_at")
+    )
+    own_type = F.concat_ws(":", F.lit("type"), F.col("job_type"))
+    ends = (
+        runs.withColumn("instant", (F.col("started_at") == F.col("finished_at")).cast("long"))
+        .withColumn("scope", F.explode(F.array(F.lit("all"), own_type)))
+        .withColumn("start", F.explode(F.array(F.lit(1), F.lit(0))))
+        .withColumn("at", F.when(F.col("start") == 1, F.col("started_at")).otherwise(F.col("finished_at")))
+    )
+    moments = ends.groupBy("scope", "at").agg(
+        F.sum("start").alias("starts"),
+        F.sum(1 - F.col("start")).alias("finishes"),
+        F.sum(F.col("instant") * F.col("start")).alias("instants"),
+    )
+    totals = with_running_totals(moments, "scope", "at", ["starts", "finishes"])
+    started_before = F.col("total_starts") - F.col("starts")
+    share = F.when(
+        F.col("start") == 1, F.col("instant") * F.col("instants") - F.col("total_finishes")
+    ).otherwise(started_before - (1 - F.col("instant")))
+    return ends.join(totals, ["scope", "at"]).groupBy(*runs.columns).agg(
+        F.sum(F.when(F.col("scope") == "all", share)).alias("overlapping_runs"),
+        F.sum(F.when(F.col("scope") != "all", share)).alias("overlapping_same_type"),
+    )

@@ -249,6 +249,11 @@ def tracked_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # SQL statements of the results over the run event log registered as ``job_events``.
+def run_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other runs each finished run overlapped, in all and of its job type."""
+    return runs.run_overlaps(_state_rows(spark, tables_dir))
+
+
 RUN_STATE_CTES_SQL = """
 e AS (SELECT DISTINCT * FROM job_events),
 first_e AS (SELECT id, job_type, event_at FROM e QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
@@ -326,3 +331,11 @@ WITH {RUN_STATE_CTES_SQL}
 SELECT CAST(first_event_at AS DATE) AS run_day, job_type, status, count(*) AS runs
 FROM state GROUP BY 1, 2, 3
 """
+
+RUN_OVERLAPS_SQL = f"""
+WITH {RUN_STATE_CTES_SQL},
+timed AS (SELECT id, job_type, status, started_at, finished_at FROM state WHERE started_at <= finished_at)
+SELECT a.*, count(b.id) AS overlapping_runs, count(b.id) FILTER (WHERE b.job_type = a.job_type) AS overlapping_same_type
+FROM timed a LEFT JOIN timed b ON a.id <> b.id AND a.started_at < b.finished_at AND b.started_at < a.finished_at
+GROUP BY ALL
+"""
