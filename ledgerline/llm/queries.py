@@ -7,8 +7,10 @@ They read ``documents`` (doc_id, text, lang, source, n_chars) and, where named,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ledgerline.llm import (
     personal_data,
     piece_codec,
     quality,
+    repeated_bytes,
     suffix_tree,
     template_lines,
     vector_search,
@@ -117,3 +120,21 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability under word frequencies and under a suffix tree, learned from six sevenths."""
     return suffix_tree.score_texts(load(spark, tables_dir, "documents"), _fold(7) == 2)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps without the 50-byte strings of earlier documents: sizes and a digest of the rest."""
+    found = repeated_bytes.repeated_ranges(load(spark, tables_dir, "documents"))
+
+    @F.pandas_udf("string")
+    def digest(texts: pd.Series, bounds: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(repeated_bytes.remaining_bytes(*row)).hexdigest() for row in zip(texts, bounds)], dtype=object)
+
+    removed = F.aggregate("bounds", F.lit(0).cast("long"), lambda before, bound: bound - before)
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        (F.size("bounds") / 2).cast("long").alias("n_spans"),
+        digest("text", "bounds").alias("kept_sha256"),
+    )
