@@ -20,6 +20,7 @@ from ledgerline.llm import (
     parity_join,
     passages,
     personal_data,
+    phrases,
     piece_codec,
     quality,
     repeated_bytes,
@@ -138,3 +139,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("bounds") / 2).cast("long").alias("n_spans"),
         digest("text", "bounds").alias("kept_sha256"),
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words most belong together."""
+    return phrases.collocations(load(spark, tables_dir, "documents"))
