@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import CASED_CODES, mix, span_hashes, text_blocks
@@ -232,8 +232,13 @@ def _sorted_pieces(reach: int):
 
 
 def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """``rows`` as written to ``folder``; Spark can then delete the shuffle files behind them."""
+    spark = rows.sparkSession
     rows.write.parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.parquet(f"{folder}/{name}")
+    del rows
+    # Spark deletes the files once the driver has collected the finished query as garbage.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(f"{folder}/{name}")
 
 
 def _version(text_col: str) -> Column:
@@ -241,6 +246,27 @@ def _version(text_col: str) -> Column:
     return F.crc32(F.coalesce(F.col(text_col), F.lit(""))) % (1 << 31)
 
 
+def _shared_chunks(texts: DataFrame, length: int) -> DataFrame:
+    """The chunks around anchors of several documents, the least of which is the ``owner``.
+
+    A text has an anchor every few words, so even one that most documents share
+    makes up a small part of all rows.
+    """
+    chunks = texts.mapInPandas(_chunk_rows(length), "anchor long, content long, doc long, place long, shape int")
+    around = Window.partitionBy("anchor")
+    return (
+        chunks.withColumns(
+            {
+                "owner": F.min("doc").over(around),
+                "last": F.max("doc").over(around),
+                "differ": F.min("content").over(around) < F.max("content").over(around),
+            }
+        )
+        .where("owner < last")
+        .drop("last")
+    )
+
+
 def repeated_ranges(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """(id, text, bounds) for every row: where in its text are the bytes that earlier documents have, too.
 
@@ -255,13 +281,7 @@ def repeated_ranges(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), _version(text_col).alias("version"), F.col(text_col).alias("text")
     )
-    chunks = texts.mapInPandas(
-        _chunk_rows(length), "anchor long, content long, doc long, place long, shape int"
-    ).repartition("anchor")
-    met = chunks.groupBy("anchor").agg(
-        F.min("doc").alias("owner"), F.max("doc").alias("last"), (F.min("content") < F.max("content")).alias("differ")
-    )
-    found = _stored(chunks.join(met.where("owner < last").drop("last"), "anchor"), folder, "chunks")
+    found = _stored(_shared_chunks(texts, length), folder, "chunks")
 
     contents = (
         found.where("differ")
