@@ -11,26 +11,27 @@ ones of each length therefore go to every task as a bit table of fixed size, whi
 sifts the next length. A bit may be set for an infrequent phrase as well, which
 costs time but changes no count.
 
-Ids are 64-bit hashes, one for the first word and one for the rest. Texts of
-frequent phrases are looked up at the end, and all scores are computed on texts.
+A phrase is counted by two 64-bit ids, that of its first word and that of the
+phrase after it, so frequent phrases are put back into words by joining each length
+with the one before. All scores are computed on the words themselves.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerline.llm.words import mix, span_hashes, text_blocks
 from ledgerline.operators.bounded import materialize
 
 LONGEST = 4
 #: Entries after which a container bursts, and after which a task's trie is spilled by half.
-BURST, FULL = 20_000, 600_000
+BURST, FULL = 20_000, 800_000
 SIEVE_BITS = 26
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _BREAK = np.zeros(256, dtype=bool)
@@ -45,7 +46,7 @@ class PhraseTrie:
     """Counts of phrases: containers by first word, or by the first two where a container burst."""
 
     def __init__(self) -> None:
-        self.containers: dict[int, dict[int, Counter]] = {}
+        self.containers: dict[int, dict[int, dict[int, int]]] = {}
         self.burst: set[int] = set()
         self.entries = 0
 
@@ -58,9 +59,14 @@ class PhraseTrie:
         rests = rest.tolist()
         ends = [*starts[1:].tolist(), len(rests)]
         for word, below, a, b in zip(first[starts].tolist(), branch[starts].tolist(), starts.tolist(), ends):
-            container = self.containers.setdefault(word, {}).setdefault(below, Counter())
+            if word not in self.containers:
+                self.containers[word] = {}
+            if below not in self.containers[word]:
+                self.containers[word][below] = {}
+            container = self.containers[word][below]
             before = len(container)
-            container.update(rests[a:b])
+            for phrase in rests[a:b]:
+                container[phrase] = container.get(phrase, 0) + 1
             self.entries += len(container) - before
             if len(container) > BURST:
                 self.burst.add(word)
@@ -83,16 +89,24 @@ class PhraseTrie:
             yield self._run(held)
 
     def _run(self, words: list[int]) -> pd.DataFrame:
-        parts = [(word, container) for word in words for container in self.containers.pop(word).values()]
-        rests = np.fromiter((r for _, c in parts for r in c), np.uint64)
-        counts = np.fromiter((n for _, c in parts for n in c.values()), np.int64)
-        first = np.repeat(np.array([w for w, _ in parts], dtype=np.uint64), [len(c) for _, c in parts])
+        found: list[int] = []
+        times: list[int] = []
+        sizes = []
+        for word in words:
+            before = len(found)
+            for container in self.containers.pop(word).values():
+                found.extend(container)
+                times.extend(container.values())
+            sizes.append(len(found) - before)
+        rests, counts = np.array(found, dtype=np.uint64), np.array(times, dtype=np.int64)
+        first = np.repeat(np.array(words, dtype=np.uint64), sizes)
         order = np.lexsort((rests, first))
         return pd.DataFrame({"first": first[order].view(np.int64), "rest": rests[order].view(np.int64), "n": counts[order]})
 
 
-def _slot(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    return mix(first * _STEP + rest) >> np.uint64(64 - SIEVE_BITS)
+def _phrase_id(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Id of a phrase from those of its first word and of the phrase after it; 0 stands for none."""
+    return np.where(rest == 0, first, mix(first * _STEP + rest))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -107,21 +121,21 @@ def _words(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tupl
 
 
 def _phrases(words: np.ndarray, pieces: np.ndarray, sieves: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each phrase of ``size`` words that may be frequent, and the hash of its other words."""
+    """Where phrases of ``size`` words begin that may be frequent, and the id of the phrase after the first word of each."""
     at = np.arange(len(words))
-    for length in range(1, size + 1):
-        at = at[at + length <= len(words)]
-        at = at[pieces[at + length - 1] == pieces[at]]
-        rest = np.full(len(at), length, dtype=np.uint64)
-        for i in range(1, length):
-            rest = mix(rest * _STEP + words[at + i])
-        if length <= len(sieves):
-            slot = _slot(words[at], rest)
-            kept = (sieves[length - 1][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            at, rest = at[kept], rest[kept]
-            if length < size:
-                # The phrase without its first word must be there, too.
-                at = at[np.isin(at + 1, at)]
+    rest = np.zeros(len(words), dtype=np.uint64)
+    ids = words
+    for length in range(1, size):
+        slot = ids[at] >> np.uint64(64 - SIEVE_BITS)
+        at = at[(sieves[length - 1][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        # One word more: the phrase that begins at the next word must be frequent, too.
+        there = np.zeros(len(words) + 1, dtype=bool)
+        there[at] = True
+        at = at[there[at + 1]]
+        at = at[pieces[at + 1] == pieces[at]]
+        rest = ids[at + 1]
+        ids = np.zeros(len(words), dtype=np.uint64)
+        ids[at] = _phrase_id(words[at], rest)
     return at, rest
 
 
@@ -131,6 +145,7 @@ def _counted(texts: DataFrame, sieves: list[np.ndarray], size: int) -> DataFrame
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie = PhraseTrie()
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             languages = batch["language"].to_numpy().view(np.uint64)
             seen = 0
@@ -140,61 +155,62 @@ def _counted(texts: DataFrame, sieves: list[np.ndarray], size: int) -> DataFrame
                 words, pieces, starts, _ = _words(data, offsets, own)
                 if size == 1:
                     of = own[np.searchsorted(offsets, starts, side="right") - 1]
-                    trie.add(of, of, np.full(len(of), _ALL_WORDS))
+                    held.append((of, of, np.full(len(of), _ALL_WORDS)))
                 at, rest = _phrases(words, pieces, shared.value, size)
-                trie.add(words[at], words[np.minimum(at + 1, len(words) - 1)] if size > 1 else words[at], rest)
+                held.append((words[at], words[at + 1] if size > 1 else words[at], rest))
+                if sum(len(part[0]) for part in held) > FULL:
+                    trie.add(*map(np.concatenate, zip(*held)))
+                    held = []
                 if trie.entries > FULL:
                     yield from trie.spill(FULL // 2)
+        if held:
+            trie.add(*map(np.concatenate, zip(*held)))
         yield from trie.spill()
 
     return texts.mapInPandas(count, "first long, rest long, n long").groupBy("first", "rest").agg(F.sum("n").alias("n"))
 
 
-def _sieve(frequent: DataFrame) -> np.ndarray:
-    """A bit for each slot that a frequent phrase falls into: at most a million rows of 64 bits reach the driver."""
+@F.pandas_udf(LongType())
+def _ids(first: pd.Series, rest: pd.Series) -> pd.Series:
+    return pd.Series(_phrase_id(first.to_numpy().view(np.uint64), rest.to_numpy().view(np.uint64)).view(np.int64))
 
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            slot = _slot(*(batch[c].to_numpy().view(np.uint64) for c in ("first", "rest")))
-            yield pd.DataFrame({"at": (slot >> np.uint64(6)).astype(np.int64), "bits": (np.uint64(1) << (slot & np.uint64(63))).view(np.int64)})
 
-    rows = frequent.mapInPandas(slots, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+def _sieve(frequent: DataFrame) -> np.ndarray:
+    """A bit for each slot that the id of a frequent phrase falls into: at most a million rows of 64 bits reach the driver."""
+    slot = F.shiftrightunsigned("id", 64 - SIEVE_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - SIEVE_BITS}) % 64 as int))")
+    rows = frequent.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
     table = np.zeros(1 << SIEVE_BITS - 6, dtype=np.int64)
     table[rows["at"]] = rows["bits"]
     return table.view(np.uint8)
 
 
-def _texts_of(texts: DataFrame, sieves: list[np.ndarray]) -> DataFrame:
-    """(first, rest, lang, words) of the phrases that may be frequent, at least once each."""
-    shared = texts.sparkSession.sparkContext.broadcast(sieves)
+def _word_texts(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
+    """(id, lang, word) of the words that may be frequent."""
+    shared = texts.sparkSession.sparkContext.broadcast([sieve])
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        told: set[int] = set()
+        told = np.zeros(0, dtype=np.uint64)
         for batch in batches:
             languages, names = batch["language"].to_numpy().view(np.uint64), batch["lang"].to_numpy()
             seen = 0
             for data, offsets in text_blocks(batch["text"]):
                 own, lang = (x[seen : seen + len(offsets) - 1] for x in (languages, names))
                 seen += len(own)
-                words, pieces, starts, ends = _words(data, offsets, own)
+                words, _, starts, ends = _words(data, offsets, own)
+                ids, at = np.unique(words, return_index=True)
+                slot = ids >> np.uint64(64 - SIEVE_BITS)
+                common = (shared.value[0][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                fresh = common & ~np.isin(ids, told, assume_unique=True)
+                ids, at = ids[fresh], at[fresh]
+                told = np.concatenate([told[:0] if len(told) > FULL else told, ids])
                 raw = data.tobytes().lower()
-                for size in range(1, LONGEST + 1):
-                    at, rest = _phrases(words, pieces, shared.value, size)
-                    _, some = np.unique(mix(words[at] * _STEP + rest), return_index=True)
-                    at, rest = at[some], rest[some]
-                    fresh = np.array([k not in told for k in mix(words[at] * _STEP + rest).tolist()], dtype=bool)
-                    at, rest = at[fresh], rest[fresh]
-                    if len(told) > FULL:
-                        told.clear()
-                    told.update(mix(words[at] * _STEP + rest).tolist())
-                    text = np.searchsorted(offsets, starts[at], side="right") - 1
-                    spelled = [[raw[starts[j] : ends[j]].decode("utf-8", "replace") for j in range(i, i + size)] for i in at]
-                    yield pd.DataFrame(
-                        {"first": words[at].view(np.int64), "rest": rest.view(np.int64), "lang": lang[text], "words": pd.Series(spelled, dtype=object)}
-                    )
-
-    found = texts.mapInPandas(spell, "first long, rest long, lang string, words array<string>")
-    return found.groupBy("first", "rest").agg(F.min("lang").alias("lang"), F.min("words").alias("words"))
+                spelled = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+                text = np.searchsorted(offsets, starts[at], side="right") - 1
+                yield pd.DataFrame({"id": ids.view(np.int64), "lang": lang[text], "word": pd.Series(spelled, dtype=object)})
+
+    found = texts.mapInPandas(spell, "id long, lang string, word string")
+    return found.groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
 
 
 def collocations(
@@ -224,14 +240,22 @@ def collocations(
         if size == 1:
             sizes = frequent.where(total).select(F.col("first").alias("language"), F.col("n").alias("words_n"))
             frequent = frequent.where(~total)
+        frequent = frequent.withColumn("id", _ids("first", "rest"))
         levels.append(frequent)
-        sieves.append(_sieve(frequent))
-    counts = levels[0]
-    for level in levels[1:]:
-        counts = counts.unionByName(level)
-    phrases = materialize(
-        counts.join(_texts_of(texts, sieves), ["first", "rest"]).select("lang", "words", F.col("n").alias("a"), F.size("words").alias("size"))
-    )
+        if size < LONGEST:
+            sieves.append(_sieve(frequent))
+    spelled = materialize(levels[0].join(_word_texts(texts, sieves[0]), "id").select("id", "lang", "word", "n"))
+    level = spelled.select("id", "lang", F.array("word").alias("words"), "n")
+    phrases = level
+    for longer in levels[1:]:
+        after = level.select(F.col("id").alias("rest"), F.col("words").alias("after"))
+        level = (
+            longer.join(after, "rest")
+            .join(spelled.select(F.col("id").alias("first"), "lang", "word"), "first")
+            .select("id", "lang", F.concat(F.array("word"), "after").alias("words"), "n")
+        )
+        phrases = phrases.unionByName(level)
+    phrases = materialize(phrases.select("lang", "words", F.col("n").alias("a"), F.size("words").alias("size")))
     candidates = phrases.where("size > 1")
 
     def part(name: str) -> DataFrame:
