@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import hashed_words, mix, shingles
+from ledgerline.llm.words import hashed_words, mix, shingles, slices
 from ledgerline.operators.bounded import materialize
 from ledgerline.operators.graph import connected_components
 
@@ -95,7 +95,7 @@ def signed(values: np.ndarray) -> np.ndarray:
 
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             counts, ones, twos, parities, keys = [], [], [], [], []
             for words in hashed_words(batch["text"]):
                 grams = np.unique(shingles(words, size))
@@ -114,7 +114,7 @@ def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _gram_sets(documents: DataFrame, size: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [signed(np.unique(shingles(words, size))) for words in hashed_words(batch["text"])]
             yield pd.DataFrame({"doc": batch["doc"], "grams": pd.Series(sets, dtype=object)})
 

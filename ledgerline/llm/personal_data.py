@@ -3,9 +3,9 @@
 E-mail and IP addresses, card and phone numbers are found by their form. They
 seed a search for identifiers of unknown form: the two words before an
 identifier are a lexical pattern, the tokens with digits that follow it are its
-instances. Patterns and instances score each other over a few rounds on Spark; a
-pattern that nearly always precedes known identifiers of one kind marks its
-other instances as that kind, too.
+instances. A pattern that nearly always precedes known identifiers of one kind is
+trusted and marks its other instances as that kind, too. These vouch for further
+patterns in the next round on Spark, though never for the one that found them.
 """
 
 from __future__ import annotations
@@ -91,32 +91,32 @@ def _scan(text: str) -> tuple[list[tuple], list[tuple]]:
 
 
 def _trusted_patterns(tokens: DataFrame, least_seeds: int, least_confidence: float) -> DataFrame:
-    """(context, found_kind): contexts that mark identifiers of one kind."""
-    pairs = materialize(
-        tokens.where("context != ''").groupBy("context", "instance").agg(F.max("kind").alias("kind"))
-    )
-    per_kind = pairs.where("kind is not null").groupBy("context", F.col("kind").alias("found_kind")).agg(
-        F.count(F.lit(1)).alias("seeds")
-    )
-    # Only contexts of several different seeds can become patterns.
-    edges = materialize(pairs.join(per_kind.where(F.col("seeds") >= least_seeds), "context"))
-    belief = F.when(F.col("kind") == F.col("found_kind"), 1.0).when(F.col("kind").isNotNull(), 0.0)
-    scored = edges.withColumn("belief", F.coalesce(belief, F.lit(0.0)))
-    for _ in range(ROUNDS):
-        patterns = scored.groupBy("context", "found_kind").agg(F.avg("belief").alias("confidence"))
-        instances = (
-            edges.where("kind is null")
-            .join(patterns, ["context", "found_kind"])
+    """(context, found_kind): contexts that mark identifiers of one kind.
+
+    In the first round only identifiers of known form vouch for a context. What a
+    trusted context precedes then vouches for other contexts, never for itself.
+    """
+    pairs = tokens.where("context != ''").groupBy("context", "instance").agg(F.max("kind").alias("kind"))
+    sizes = pairs.groupBy("context").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_seeds)
+    edges = materialize(pairs.join(sizes, "context"))
+    unknown = edges.where("kind is null").drop("kind")
+    seeds = edges.where("kind is not null").select("context", "size", F.col("kind").alias("found_kind"))
+
+    def trusted(support: DataFrame) -> DataFrame:
+        counted = support.groupBy("context", "size", "found_kind").agg(F.count(F.lit(1)).alias("n"))
+        enough = (F.col("n") >= least_seeds) & (F.col("n") >= least_confidence * F.col("size"))
+        return materialize(counted.where(enough).select("context", "found_kind"))
+
+    patterns = trusted(seeds)
+    for _ in range(ROUNDS - 1):
+        found = (
+            unknown.join(patterns, "context")
             .groupBy("instance", "found_kind")
-            .agg(F.avg("confidence").alias("inferred"))
-        )
-        scored = materialize(
-            edges.join(instances, ["instance", "found_kind"], "left").select(
-                *edges.columns, F.coalesce(belief, "inferred", F.lit(0.0)).alias("belief")
-            )
+            .agg(F.min("context").alias("by"), F.max("context").alias("also_by"))
         )
-    patterns = scored.groupBy("context", "found_kind").agg(F.avg("belief").alias("confidence"))
-    return patterns.where(F.col("confidence") >= least_confidence).select("context", "found_kind")
+        vouched = unknown.join(found, "instance").where("by != context or also_by != context")
+        patterns = trusted(seeds.unionByName(vouched.select(*seeds.columns)))
+    return patterns
 
 
 def personal_data(
@@ -129,8 +129,9 @@ def personal_data(
     """Each row's id with ``known`` and ``added``: arrays of (place, kind, start, end), in order.
 
     ``known`` has the identifiers of known form, ``added`` those found by
-    context; ``place`` numbers the kinds. A context needs ``least_seeds``
-    different known identifiers and ``least_confidence``. Null and empty texts
+    context; ``place`` numbers the kinds. A context is trusted when ``least_seeds``
+    different identifiers follow it, and at least the share ``least_confidence`` of
+    all the different tokens with digits that do. Null and empty texts
     have empty arrays; repeated rows each keep their row.
     """
 

@@ -38,7 +38,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BATCHED_LENGTH = 48
 _BATCH = 4096
 #: Distinct units kept between batches of a task.
-_REMEMBERED = 500_000
+_REMEMBERED = 50_000
 
 
 @dataclass
@@ -334,6 +334,24 @@ def encoder(spark: SparkSession, pieces: Pieces) -> Callable[[str], Column]:
     return encode
 
 
+def checked_encoder(spark: SparkSession, pieces: Pieces) -> Callable[[str], Column]:
+    """A column function from text to its ``piece_ids`` and whether they decode to the very text (``round_trip``).
+
+    A null text has no ids and passes. Doing both at once keeps one Python worker per task busy, not two.
+    """
+    shared = spark.sparkContext.broadcast(pieces)
+
+    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        task = TextEncoder(shared.value)
+        for texts in batches:
+            ids = [own for block in _blocks(texts.tolist()) for own in task.encode(block)]
+            same = [decode_ids(shared.value, own) == text for own, text in zip(ids, texts)]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "round_trip": same})
+
+    return encode
+
+
 def decode_ids(pieces: Pieces, ids: np.ndarray | None) -> str | None:
     """The text of piece ids, without the space put before it for encoding."""
     if ids is None:

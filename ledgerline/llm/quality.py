@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import mix, text_blocks, span_hashes, word_bounds
+from ledgerline.llm.words import mix, slices, text_blocks, span_hashes, word_bounds
 from ledgerline.operators.bounded import materialize
 
 INDEX_BITS = 18
@@ -125,7 +125,7 @@ def fit(
     )
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             pairs = list(sparse_vectors(batch["text"]))
             yield pd.DataFrame(
                 {

@@ -61,14 +61,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its very text."""
     pieces = piece_codec.load_pieces(piece_model_file())
-    encode, decode = piece_codec.encoder(spark, pieces), piece_codec.decoder(spark, pieces)
-    encoded = load(spark, tables_dir, "documents").select("doc_id", "text", encode("text").alias("piece_ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("piece_ids").alias("n_pieces"),
-        "piece_ids",
-        decode("piece_ids").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encode = piece_codec.checked_encoder(spark, pieces)
+    encoded = load(spark, tables_dir, "documents").select("doc_id", encode("text").alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.piece_ids").alias("n_pieces"), "encoded.piece_ids", "encoded.round_trip")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Lines descend a tree of fixed depth: first by their number of tokens, then by
 their leading tokens, then to a leaf that fixes all other tokens but one
 variable field. Tokens with a digit (dates, counters, prices) are variable
-everywhere. Longer lines also reach leaves in which one third of the remaining
-tokens is variable, so "Posted by <anyone> on <date>" is one template. A template
+everywhere. Longer lines with such tokens also reach leaves in which one third of the
+remaining tokens is variable, so "Posted by <anyone> on <date>" is one template. Lines
+of words alone don't: sentences that say the same of different things are no records. A template
 needs words that stay: at least ``LEAST_WORDS``, and no fewer than it has variable
 tokens. Lines with less, such as the rows of a table of numbers, differ in what
 they say, so only their exact text is their leaf. A leaf
@@ -84,7 +85,8 @@ def line_leaves(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         for part in range(FIELD_PARTS):
             rest = end[wide] - head[wide]
             a, b = head[wide] + rest * part // FIELD_PARTS, head[wide] + rest * (part + 1) // FIELD_PARTS
-            kept = _is_template(words[wide] - fixed[b] + fixed[a], others[wide] - variable[b] + variable[a] + b - a)
+            digits_left = others[wide] - variable[b] + variable[a]
+            kept = _is_template(words[wide] - fixed[b] + fixed[a], digits_left + b - a) & (digits_left > 0)
             rows.append(wide[kept])
             leaves.append(mix(mix(node[wide] + span(head[wide], a)) + span(b, end[wide]) + np.uint64(part + 1))[kept] & ~_LONG)
         at = np.concatenate(rows)
@@ -100,7 +102,7 @@ def drop_recurring_lines(
     text_col: str = "text",
     least_documents: int = 5,
 ) -> DataFrame:
-    """``documents`` with recurring lines taken out of the text, and the column ``lines_dropped``.
+    """``documents`` with recurring lines taken out of the text, and the column ``lines_dropped``, which replaces any of that name.
 
     A template recurs when at least ``least_documents`` documents have it, or two
     if it fixes ``LONG_LINE_WORDS`` words and leaves only tokens with digits open.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -71,6 +72,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
 
 
+def slices(batches: Iterable[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in slices of a few megabytes of text, so that what is made of a slice stays small."""
+    for batch in batches:
+        sizes = np.cumsum([len(text or "") for text in batch[column]]) // (4 * BLOCK_BYTES)
+        for _, rows in batch.groupby(sizes, sort=False):
+            yield rows.reset_index(drop=True)
+
+
 def text_blocks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, text offsets) of consecutive texts; texts are set apart by a line feed."""
     held: list[bytes] = []

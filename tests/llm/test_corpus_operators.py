@@ -93,6 +93,14 @@ def test_short_lines_recur_and_long_ones_from_two_documents_on(spark):
     assert rows[1].text == _prose(1, 12) and rows[6].text == f"{_prose(11, 12)}\n{_prose(98, 9)}"
 
 
+def test_records_go_but_sentences_about_different_things_stay(spark):
+    places = ["Rome", "Paris", "Oslo", "Lima", "Quito", "Accra"]
+    texts = [f"The capital of {p} is well known to many people" for p in places]
+    texts += [f"{_prose(i, 12)}\nPosted by {p} {_prose(i, 1)} on 1{i} May in our local news" for i, p in enumerate(places)]
+    rows = template_lines.drop_recurring_lines(_frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.lines_dropped for r in rows] == [0] * 7 + [1] * 5
+
+
 def test_rows_of_number_tables_stay(spark):
     tables = ["\n".join(f"{i}.{k} {i * k} | {k} 7{i}" for k in range(1, 5)) for i in range(8)]
     rows = template_lines.drop_recurring_lines(_frame(spark, tables)).orderBy("doc_id").collect()
@@ -108,6 +116,14 @@ def test_benchmark_items_are_found_inside_long_texts(spark):
     assert decontaminate.drop_contaminated(_frame(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_short_benchmark_items_are_found_inside_long_texts(spark):
+    items = ["Answer is\nblue whales", "blue whale songs", "word", _prose(50, 9)]
+    texts = [f"{_prose(1, 900)} the answer IS blue whales {_prose(2, 50)}", "blue whale song", "blue whale songs", f"a {items[3]}"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.contained_items(_frame(spark, texts + ODD), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), (3, 3)}
+
+
 def test_passage_in_the_middle_of_other_text_is_found(spark):
     passage = _prose(70, 60)
     texts = [f"{_prose(i, 80)} {passage} {_prose(20 + i, 90)}" for i in range(3)] + [_prose(9, 200), *ODD]
@@ -213,6 +229,24 @@ def test_quality_learns_the_form_of_junk(spark):
     assert not quality.fit(frame, labels.limit(0)).any()
 
 
+def _added(spark, texts):
+    rows = personal_data.personal_data(_frame(spark, texts)).collect()
+    return {(texts[r.doc_id][s["start"] : s["end"]], s["kind"]) for r in rows for s in r.added}
+
+
+def test_ordinary_numbers_after_a_shared_context_are_left_alone(spark):
+    texts = [f"we saw server at 10.0.0.{i} today" for i in range(5)] + [f"we kept server at {20 + i}C today" for i in range(10)]
+    assert _added(spark, texts) == set()
+
+
+def test_found_identifiers_lead_to_further_patterns(spark):
+    texts = [f"please mail user{i}@example.org now" for i in range(40)]
+    # The first context is learned from addresses, the second only from what the first one found.
+    texts += [f"please mail user{i}-at-home now" for i in range(5)]
+    texts += [f"old login user{i}-at-home here" for i in range(5)] + ["old login user77-at-work here"]
+    assert _added(spark, texts) == {*((f"user{i}-at-home", "email") for i in range(5)), ("user77-at-work", "email")}
+
+
 def test_personal_data_by_form_and_by_context(spark):
     # Invented identifiers; the last line's number has no known form.
     texts = [f"{_prose(i, 5)} badge number 10.0.0.{i} {_prose(i + 50, 4)}" for i in range(8)]
