@@ -2,9 +2,10 @@
 
 The model predicts a text's bytes, lower-cased and with one space between words,
 followed by an end sign. Its states are contexts of up to ``DEPTH`` bytes. A
-context is kept only if it makes up at least ``LEAST_SHARE`` of the training
-bytes, which bounds the tree at any corpus size, and if its next-symbol
-distribution diverges enough from that of its longest kept suffix. Distributions
+context is kept only if it is frequent and if its next-symbol distribution
+diverges enough from that of its longest kept suffix. The count that makes it
+frequent grows with the square root of the training bytes, and so does the number
+of contexts that can reach it: a larger corpus gives a larger tree. Distributions
 are smoothed with those of the suffix, and each byte is scored in its longest
 kept state.
 
@@ -23,11 +24,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import hashed_words, text_blocks
+from ledgerline.llm.words import hashed_words, slices, text_blocks
 from ledgerline.operators.bounded import materialize
 
 DEPTH = 6
 LEAST_SHARE = 1e-5
+#: In larger corpora a context needs this many times the square root of the training bytes.
+LEAST_PER_ROOT = 0.12
 #: Log-likelihood gain, in nats over the training bytes, that a context must bring.
 LEAST_GAIN = 10.0
 #: Weight of the suffix's distribution, in symbols seen.
@@ -102,12 +105,13 @@ def grow_tree(grams: DataFrame) -> SuffixTree:
     tree = SuffixTree(first, [], [], [], [])
     if not total:
         return tree
+    least = min(LEAST_SHARE * total, LEAST_PER_ROOT * total**0.5)
     for depth in range(DEPTH + 1):
         mask = (1 << 8 * (depth + 1)) - 1
         level = grams.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n"))
         context = F.shiftright("gram", 8)
-        frequent = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * total)
-        # At most 1 / LEAST_SHARE contexts of 256 symbols each.
+        frequent = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+        # At most total / least contexts of 256 symbols each.
         rows = level.join(frequent, context == F.col("context")).select("context", "gram", "n", "total").toPandas().sort_values("gram")
         keys, counts, totals = (rows[c].to_numpy(dtype=np.int64) for c in ("gram", "n", "total"))
         if depth == 0:
@@ -129,12 +133,11 @@ def _counted(texts: DataFrame) -> DataFrame:
     """(is_word, value, n): word and gram counts of each task's texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             words = np.concatenate([*hashed_words(batch["text"]), np.zeros(0, np.uint64)]).view(np.int64)
             yield _tally(True, np.append(words, np.full(len(batch), END_WORD)))
-            parts = [_tally(False, context_grams(*block)[1]) for block in text_blocks(batch["text"])]
-            if parts:
-                yield pd.concat(parts).groupby(["is_word", "value"], as_index=False)["n"].sum()
+            for block in text_blocks(batch["text"]):
+                yield _tally(False, context_grams(*block)[1])
 
     return texts.mapInPandas(count, "is_word boolean, value long, n long")
 
@@ -169,7 +172,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, names, counts = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             scores = [np.zeros(0)]
             for data, offsets in text_blocks(batch["text"]):
                 owner, grams = context_grams(data, offsets)
