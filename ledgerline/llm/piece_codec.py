@@ -310,7 +310,7 @@ class TextEncoder:
         return [None if t is None else ids[a:b] for t, a, b in zip(texts, bounds[:-1], bounds[1:])]
 
 
-def _blocks(texts: Sequence[str | None], most: int = 1 << 21) -> Iterator[Sequence[str | None]]:
+def _blocks(texts: Sequence[str | None], most: int = 1 << 19) -> Iterator[Sequence[str | None]]:
     """Consecutive texts of about ``most`` characters together."""
     first = size = 0
     for i, text in enumerate(texts):

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import hashed_words, slices, text_blocks
@@ -109,10 +109,10 @@ def grow_tree(grams: DataFrame) -> SuffixTree:
     for depth in range(DEPTH + 1):
         mask = (1 << 8 * (depth + 1)) - 1
         level = grams.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("gram", 8)
-        frequent = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        # At most total / least contexts of 256 symbols each.
-        rows = level.join(frequent, context == F.col("context")).select("context", "gram", "n", "total").toPandas().sort_values("gram")
+        # A context has at most 256 next symbols, and at most total / least contexts are frequent.
+        same_context = Window.partitionBy(F.shiftright("gram", 8))
+        frequent = level.withColumn("total", F.sum("n").over(same_context)).where(F.col("total") >= least)
+        rows = frequent.toPandas().sort_values("gram")
         keys, counts, totals = (rows[c].to_numpy(dtype=np.int64) for c in ("gram", "n", "total"))
         if depth == 0:
             first[:] = 0.5 / total / 256
