@@ -68,13 +68,26 @@ def test_near_duplicates_match_brute_force(spark, copies):
     ]
 
 
-@pytest.mark.parametrize("size, percent", [(5, 80), (7, 85), (10, 80), (14, 85)])
-def test_small_sets_that_link_always_meet(size, percent):
-    drawn = np.sort(np.random.default_rng(size).integers(1, 1 << 63, (8000, size), dtype=np.uint64), axis=1)
+def _kept_keys(grams, percent):
+    """Join keys of a set without those it can do without, in an order that all sets share."""
+    return np.concatenate([np.sort(keys)[spare:] for keys, spare in parity_join.block_keys(grams, percent)])
+
+
+@pytest.mark.parametrize("size, percent", [(5, 80), (7, 85), (10, 80), (14, 85), (60, 85), (200, 80), (900, 85)])
+def test_sets_that_link_meet_on_what_both_keep(size, percent):
+    drawn = np.sort(np.random.default_rng(size).integers(1, 1 << 63, (8000 if size < 20 else 300, size), dtype=np.uint64), axis=1)
     differing = size * (100 - percent) // 100
     for i, grams in enumerate(drawn):
         other = np.delete(grams, (i + np.arange(differing)) % size)
-        assert np.intersect1d(parity_join.block_keys(grams, percent), parity_join.block_keys(other, percent)).size
+        assert np.intersect1d(_kept_keys(grams, percent), _kept_keys(other, percent)).size
+
+
+def test_a_passage_in_many_unlike_texts_hides_no_near_copy(spark):
+    passage = _prose(1, 60)
+    texts = [f"{passage} {_prose(1000 + i, 70)}" for i in range(150)]
+    near = [f"{t} one more" for t in texts[:20]]
+    found = {r.doc_id: r.component_id for r in parity_join.near_duplicate_components(_frame(spark, texts + near)).collect()}
+    assert found == {i: i if i < 150 else i - 150 for i in range(170)}
 
 
 def test_recurring_lines_go_but_their_first_stays(spark):
