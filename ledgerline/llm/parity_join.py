@@ -14,37 +14,33 @@ one of those must agree. The few sets that fill fewer also meet each other on
 their least n-grams: sets that link have the least of their common n-grams
 among the first ``n - ceil(n * percent / 100) + 1`` of either.
 
-Sketches have a few blocks more than that, so a set can leave out the block
-values that most documents share, such as those of a common passage: it needs
-only ``d + 1`` of its filled blocks, the rarest ones. Of the blocks in which two
-linking sets agree, the rarest is then always among those that both keep.
-
 Documents with equal sets are one node, so copies are never paired. Within a
 block value, documents are first compared with one common partner each; only
 documents that are still in different components afterwards are compared with
-each other, and only where a coarser 256-bit parity sketch leaves room for a
-link.
+each other, and only where a second parity sketch, of at least two bits for each
+n-gram, leaves room for a link. Long documents use the first ``MAX_BLOCKS`` of their blocks: of sets that
+link, each block agrees with a chance of over a third, so the chance to miss a
+pair is below 1e-7.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import hashed_words, mix, shingles, slices
 from ledgerline.operators.bounded import materialize
 from ledgerline.operators.graph import connected_components
 
-#: Blocks beyond the guarantee: as many common block values can be left out, and few small sets
-#: need to meet on single n-grams.
+MAX_BLOCKS = 40
+#: Blocks beyond the guarantee; with these, few small sets need to meet on single n-grams.
 _SPARE_BLOCKS = 8
 _BAND_RATIO = 1.5
-_PARITY_WORDS = 4
+_LEAST_PARITY_BITS = 256
 
 
 def _band_edges(limit: int = 1 << 40) -> np.ndarray:
@@ -67,29 +63,29 @@ def _xor_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def block_keys(grams: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
-    """For both size bands where a set of sorted n-grams can have partners, its join keys
-    and how many of these it can do without."""
+def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Join keys of a set of sorted n-grams, in each size band where it can have partners."""
     size = len(grams)
     band = int(np.searchsorted(_EDGES, size, side="right")) - 1
-    found = []
+    keys = []
     for at in (band, band + 1):
+        if at > band and 100 * size < percent * _EDGES[at]:
+            continue
         largest = int(_EDGES[at + 1]) - 1
         differing = (100 - percent) * 2 * largest // (100 + percent)
-        out_of_reach = size == 0 or (at > band and 100 * size < percent * _EDGES[at])
-        if out_of_reach or differing == 0:  # without a difference sets are equal, and those are one node already
-            found.append((np.zeros(0, dtype=np.uint64), 0))
-            continue
+        if differing == 0:
+            continue  # only equal sets link, and those are one node already
         blocks = differing + 1 + min(differing + 1, _SPARE_BLOCKS)
+        used = min(blocks, MAX_BLOCKS)
         place = mix(grams ^ np.uint64(at + 1)) % np.uint64(blocks)
-        parity = _xor_by(place.astype(np.int64), grams, blocks)
+        inside = place < used
+        parity = _xor_by(place[inside].astype(np.int64), grams[inside], used)
         filled = np.flatnonzero(parity)
-        keys = mix(parity[filled] + mix(filled.astype(np.uint64) + np.uint64((at + 1) << 40)))
-        if len(filled) <= differing:
+        keys.append(mix(parity[filled] + mix(filled.astype(np.uint64) + np.uint64((at + 1) << 20))))
+        if used == blocks and len(filled) <= differing:
             least = grams[: size + 1 + -percent * size // 100]
-            keys = np.concatenate([keys, mix(least + mix(np.full(1, (at + 1) << 50, dtype=np.uint64)))])
-        found.append((keys, max(0, len(filled) - differing - 1)))
-    return found
+            keys.append(mix(least + mix(np.full(1, (at + 1) << 40, dtype=np.uint64))))
+    return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
 def signed(values: np.ndarray) -> np.ndarray:
@@ -99,41 +95,19 @@ def signed(values: np.ndarray) -> np.ndarray:
 def _sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
-            found = []
+            counts, ones, twos, parities, keys = [], [], [], [], []
             for words in hashed_words(batch["text"]):
                 grams = np.unique(shingles(words, size))
-                (own, own_spare), (next_up, next_spare) = block_keys(grams, percent)
-                one = signed(np.bitwise_xor.reduce(grams, keepdims=True))[0] if len(grams) else 0
-                two = signed(np.sum(mix(grams + np.uint64(7)), keepdims=True, dtype=np.uint64))[0] if len(grams) else 0
-                found.append((len(grams), one, two, coarse_parity(grams), signed(own), own_spare, signed(next_up), next_spare))
-            names = ["n", "set_a", "set_b", "parity", "own_keys", "own_spare", "next_keys", "next_spare"]
-            out = pd.DataFrame(found, columns=names)
-            out.insert(0, "doc", batch["doc"])
-            yield out
+                counts.append(len(grams))
+                ones.append(signed(np.bitwise_xor.reduce(grams, keepdims=True))[0] if len(grams) else 0)
+                twos.append(signed(np.sum(mix(grams + np.uint64(7)), keepdims=True, dtype=np.uint64))[0] if len(grams) else 0)
+                parities.append(coarse_parity(grams))
+                keys.append(signed(block_keys(grams, percent)) if len(grams) else np.zeros(0, dtype=np.int64))
+            lists = {"parity": pd.Series(parities, dtype=object), "keys": pd.Series(keys, dtype=object)}
+            yield pd.DataFrame({"doc": batch["doc"], "n": counts, "set_a": ones, "set_b": twos, **lists})
 
     return documents.mapInPandas(
-        rows,
-        "doc long, n long, set_a long, set_b long, parity array<long>, "
-        "own_keys array<long>, own_spare int, next_keys array<long>, next_spare int",
-    )
-
-
-def _meetings(sketches: DataFrame) -> DataFrame:
-    """(key, doc): the block values that at least two documents share, without each document's dispensable ones."""
-    bands = F.array(
-        *(F.struct(F.lit(i).alias("band"), F.col(f"{b}_keys").alias("keys"), F.col(f"{b}_spare").alias("spare")) for i, b in enumerate(("own", "next")))
-    )
-    postings = (
-        sketches.select("doc", "set_a", F.explode(bands).alias("at"))
-        .select("doc", "set_a", "at.band", "at.spare", F.explode("at.keys").alias("key"))
-    )
-    common = postings.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    most_common_first = Window.partitionBy("doc", "set_a", "band").orderBy(F.desc("holders"), "key")
-    return (
-        postings.join(common, "key")
-        .withColumn("place", F.row_number().over(most_common_first))
-        .where("place > spare")
-        .select("key", "doc")
+        rows, "doc long, n long, set_a long, set_b long, parity array<long>, keys array<long>"
     )
 
 
@@ -166,11 +140,31 @@ def verified_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def coarse_parity(grams: np.ndarray) -> np.ndarray:
-    """256 parities of a set; two sets' parities differ in no more places than the sets in members."""
-    odd = (np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1).astype(np.uint8)
+    """Parities of a set, packed; their number is a power of two, at least twice the set's size.
+
+    Two sets' parities differ in no more places than the sets in members.
+    """
+    bits = max(_LEAST_PARITY_BITS, 1 << (2 * len(grams) - 1).bit_length()) if len(grams) else _LEAST_PARITY_BITS
+    odd = (np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)
     return np.packbits(odd, bitorder="little").view(np.int64)
 
 
+def parity_distance(one: str, two: str) -> F.Column:
+    """In how many places two arrays of parities differ; the longer one is first folded to the length of the other."""
+    one_is_longer = F.size(one) > F.size(two)
+    longer, shorter = F.when(one_is_longer, F.col(one)).otherwise(F.col(two)), F.when(one_is_longer, F.col(two)).otherwise(F.col(one))
+
+    def folded(i: F.Column) -> F.Column:
+        places = F.sequence(i, F.size(longer) - 1, F.size(shorter))
+        return F.aggregate(places, F.lit(0).cast("long"), lambda value, j: value.bitwiseXOR(longer[j]))
+
+    same = F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    other = F.aggregate(
+        F.sequence(F.lit(0), F.size(shorter) - 1), F.lit(0), lambda total, i: total + F.bit_count(shorter[i].bitwiseXOR(folded(i)))
+    )
+    return F.when(F.size(one) == F.size(two), same).otherwise(other)
+
+
 def pairs_left_apart(shared: DataFrame, links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (src, dst) that ``links`` leave in different components and that may still link.
 
@@ -184,16 +178,11 @@ def pairs_left_apart(shared: DataFrame, links: DataFrame, sketches: DataFrame, p
         apart.join(unsettled.select("key"), "key", "left_semi").join(sketches.select("doc", "n", "parity").distinct(), "doc")
     )
     one, two = (members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc", "component", "n", "parity"))) for side in "ab")
-    distance = reduce(
-        lambda total, i: total + F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])),
-        range(_PARITY_WORDS),
-        F.lit(0),
-    )
     return (
         one.join(two, "key")
         .where((F.col("a_component") != F.col("b_component")) & (F.col("a_doc") < F.col("b_doc")))
         .where(F.abs(F.col("a_n") - F.col("b_n")) <= _most_differing(percent, "a_n", "b_n"))
-        .where(distance <= _most_differing(percent, "a_n", "b_n"))
+        .where(parity_distance("a_parity", "b_parity") <= _most_differing(percent, "a_n", "b_n"))
         .select(F.col("a_doc").alias("src"), F.col("b_doc").alias("dst"))
         .distinct()
     )
@@ -217,9 +206,10 @@ def near_duplicate_components(
     same_set = ["n", "set_a", "set_b"]
     nodes = materialize(sketched.where("n > 0").groupBy(*same_set).agg(F.min("doc").alias("node")).where("node is not null"))
     kept = sketched.join(nodes.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi")
-    meetings = materialize(_meetings(kept))
-    met = meetings.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    shared = materialize(meetings.join(met, "key"))
+    postings = kept.select("doc", F.explode("keys").alias("key"))
+
+    met = postings.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    shared = materialize(postings.join(met, "key"))
     partner = (
         shared.where("doc > first")
         .groupBy("doc", "first")

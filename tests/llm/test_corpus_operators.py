@@ -68,18 +68,24 @@ def test_near_duplicates_match_brute_force(spark, copies):
     ]
 
 
-def _kept_keys(grams, percent):
-    """Join keys of a set without those it can do without, in an order that all sets share."""
-    return np.concatenate([np.sort(keys)[spare:] for keys, spare in parity_join.block_keys(grams, percent)])
-
-
-@pytest.mark.parametrize("size, percent", [(5, 80), (7, 85), (10, 80), (14, 85), (60, 85), (200, 80), (900, 85)])
-def test_sets_that_link_meet_on_what_both_keep(size, percent):
-    drawn = np.sort(np.random.default_rng(size).integers(1, 1 << 63, (8000 if size < 20 else 300, size), dtype=np.uint64), axis=1)
+@pytest.mark.parametrize("size, percent", [(5, 80), (7, 85), (10, 80), (14, 85)])
+def test_small_sets_that_link_always_meet(size, percent):
+    drawn = np.sort(np.random.default_rng(size).integers(1, 1 << 63, (8000, size), dtype=np.uint64), axis=1)
     differing = size * (100 - percent) // 100
     for i, grams in enumerate(drawn):
         other = np.delete(grams, (i + np.arange(differing)) % size)
-        assert np.intersect1d(_kept_keys(grams, percent), _kept_keys(other, percent)).size
+        assert np.intersect1d(parity_join.block_keys(grams, percent), parity_join.block_keys(other, percent)).size
+
+
+def test_parities_never_differ_more_than_the_sets(spark):
+    drawn = np.random.default_rng(3).integers(1, 1 << 63, 3000, dtype=np.uint64)
+    spans = [(0, 0, 0, 5), (0, 120, 10, 140), (0, 128, 0, 129), (0, 1000, 150, 1100), (0, 300, 0, 3000), (0, 900, 900, 1800)]
+    pairs = [[parity_join.coarse_parity(drawn[a:b]).tolist() for a, b in (s[:2], s[2:])] for s in spans]
+    frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a array<long>, b array<long>")
+    found = [r[0] for r in frame.orderBy("i").select(parity_join.parity_distance("a", "b")).collect()]
+    differing = [len(set(range(*s[:2])) ^ set(range(*s[2:]))) for s in spans]
+    assert all(0 < f <= d and f % 2 == d % 2 for f, d in zip(found, differing))
+    assert found[5] > 800
 
 
 def test_a_passage_in_many_unlike_texts_hides_no_near_copy(spark):
