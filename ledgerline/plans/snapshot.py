@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import transform
+from ledgerline.operators.changes import row_changes
 from ledgerline.schema import SNAPSHOT_SCHEMA
 from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
-from ledgerline.sources.tables import clear_partition, read_table, replace_partitions, replace_table
+from ledgerline.sources.tables import clear_partition, read_table, replace_partitions, replace_table, table_versions
 
 SNAPSHOT_TABLE = "txn_snapshot"
 
@@ -82,6 +83,19 @@ def reprocess_batch(landing: DataFrame, target: str, batch_id: str | None) -> Ru
     return RunMetrics(_observed_count(read_obs), written, elapsed_since(start))
 
 
+def publish_changes(spark: SparkSession, target: str, changes: str) -> None:
+    """Write the rows in which a snapshot's newest version differs from the one before to the table ``changes``.
+
+    After the first version, all its rows are changes of kind 'added'.
+    """
+    versions = table_versions(spark, target)
+    if not versions:
+        raise ValueError(f"no snapshot has been published to {target}")
+    newer = spark.read.schema(SNAPSHOT_SCHEMA).parquet(versions[-1])
+    older = spark.read.schema(SNAPSHOT_SCHEMA).parquet(versions[-2]) if len(versions) > 1 else newer.limit(0)
+    replace_table(row_changes(older, newer, "id"), changes)
+
+
 def largest_batch(landing: DataFrame) -> str | None:
     """The non-null batch with the most rows, ties by smallest batch id."""
     top = (

@@ -67,6 +67,11 @@ def _committed_versions(spark: SparkSession, path: str) -> list[str]:
     return _versions(spark, path, committed_only=True)
 
 
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a replaced table's committed versions, oldest first; earlier ones stay readable."""
+    return [f"{path.rstrip('/')}/{name}" for name in _committed_versions(spark, path)]
+
+
 def live_folder(spark: SparkSession, path: str) -> str:
     """Folder holding the table's current rows: its newest committed version,
     or the table folder itself when it was never replaced."""
