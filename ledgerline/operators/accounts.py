@@ -133,3 +133,42 @@ def balances_at(history: DataFrame, step: int) -> DataFrame:
     return history.where((F.col("from_step") <= step) & (F.col("to_step").isNull() | (F.col("to_step") > step))).select(
         "account", "balance"
     )
+
+
+#: Rows of an account and hour are numbered in groups of ids of this size, so that no group outgrows a task.
+_IDS_PER_GROUP = 1 << 20
+
+
+def account_statements(snapshot: DataFrame) -> DataFrame:
+    """Every account's transactions in order, numbered from 1, with the running sum of its balance changes.
+
+    A transaction is an 'out' entry of its sender and an 'in' entry of its
+    receiver, in this order if they are the same account; entries are ordered by
+    step and id. Places and sums are first taken within an hour and a range of
+    ids, and what came before is added from one summary row for each of these.
+    """
+    sides = F.array(
+        *(
+            F.struct(F.col(own).alias("account"), F.lit(side).alias("side"), F.col(other).alias("counterparty"), F.col(change).alias("change"))
+            for own, side, other, change in (
+                ("nameorig", "out", "namedest", "balance_change_orig"), ("namedest", "in", "nameorig", "balance_change_dest")
+            )
+        )
+    )
+    entries = snapshot.select("id", "step", "type", "amount", F.inline(sides)).withColumn("ids", F.floor(F.col("id") / _IDS_PER_GROUP))
+    group = ["account", "step", "ids"]
+    sums = entries.groupBy(*group).agg(F.count(F.lit(1)).alias("entries"), F.sum("change").alias("total"))
+    earlier = Window.partitionBy("account").orderBy("step", "ids").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(
+        *group,
+        _or_zero(F.sum("entries").over(earlier), "bigint").alias("entries_before"),
+        _or_zero(F.sum("total").over(earlier), "decimal(29,2)").alias("change_before"),
+    )
+    so_far = Window.partitionBy(*group).orderBy("id", F.desc("side")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = entries.withColumns({"place": F.row_number().over(so_far), "changed": F.sum("change").over(so_far)})
+    return numbered.join(before, group).select(
+        "account",
+        (F.col("entries_before") + F.col("place")).alias("entry_no"),
+        *("id", "step", "type", "amount", "side", "counterparty", "change"),
+        (F.col("change_before") + F.col("changed")).cast("decimal(29,2)").alias("running_change"),
+    )

@@ -1,11 +1,13 @@
-"""Jobs about accounts in time: features for fraud scoring, quick cash-outs, balance histories."""
+"""Jobs about accounts in time: features for fraud scoring, quick cash-outs, balances, statements, activity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import accounts, transform
+from ledgerline.operators import accounts, activity, transform
 from ledgerline.plans.reports import VALID_ROW_SQL, over_snapshot
+from ledgerline.plans.snapshot import largest_batch
 from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
 from ledgerline.sources.tables import read_table, replace_table
@@ -35,6 +37,22 @@ def account_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(accounts.balance_history(snapshot), "account_balance_history")
 
 
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every account's statement."""
+    snapshot = transform.snapshot_rows(catalog.landing(spark, tables_dir))
+    return _published(accounts.account_statements(snapshot), "account_statements")
+
+
+def rolling_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active accounts of the last 7 and 30 days, from daily summaries to which the largest load was added last."""
+    landing = catalog.landing(spark, tables_dir)
+    summaries = f"{new_workspace(spark, 'activity')}/daily_senders"
+    is_last = F.col("batch_id").eqNullSafe(F.lit(largest_batch(landing)))
+    for load in (landing.where(~is_last), landing.where(is_last)):
+        activity.add_daily_senders(transform.snapshot_rows(load), summaries)
+    return activity.active_accounts(spark, summaries)
+
+
 TRANSACTION_FEATURES_SQL = over_snapshot(
     """
 SELECT id,
@@ -75,3 +93,16 @@ SELECT account, step AS from_step, lead(step) OVER (PARTITION BY account ORDER B
 FROM changes
 """
 )
+
+ACCOUNT_STATEMENTS_SQL = over_snapshot(
+    """
+, entries AS (
+  SELECT nameorig AS account, id, step, type, amount, 'out' AS side, namedest AS counterparty, balance_change_orig AS change
+  FROM snapshot
+  UNION ALL SELECT namedest, id, step, type, amount, 'in', nameorig, balance_change_dest FROM snapshot)
+SELECT account, row_number() OVER so_far AS entry_no, id, step, type, amount, side, counterparty, change,
+       sum(change) OVER so_far AS running_change
+FROM entries
+WINDOW so_far AS (PARTITION BY account ORDER BY step, id, side DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+)

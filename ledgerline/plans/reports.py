@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import analytics, quality, sketches, transform
+from ledgerline.operators import analytics, limits, quality, sketches, transform
 from ledgerline.schema import LANDING_SCHEMA
 from ledgerline.session import new_workspace
 from ledgerline.sources import catalog
@@ -372,3 +372,21 @@ def type_repair_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_reasons_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing rows per load batch and broken rule, and each batch's valid rows."""
     return transform.reject_reasons_by_batch(catalog.landing(spark, tables_dir))
+
+
+def flag_limit_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every possible amount limit would have flagged, and how much fraud it would have caught."""
+    return limits.flag_limits(transform.snapshot_rows(catalog.landing(spark, tables_dir)))
+
+
+FLAG_LIMIT_BACKTEST_SQL = over_snapshot(
+    """
+, limits AS (
+  SELECT DISTINCT type, amount AS limit_amount, count(*) OVER above AS flagged_count,
+         count(*) FILTER (WHERE isfraud = 1) OVER above AS caught_count,
+         coalesce(sum(amount) FILTER (WHERE isfraud = 1) OVER above, 0) AS caught_amount,
+         count(*) FILTER (WHERE isfraud = 1) OVER (PARTITION BY type) AS frauds
+  FROM snapshot WINDOW above AS (PARTITION BY type ORDER BY amount DESC))
+SELECT * EXCLUDE (frauds), caught_count / flagged_count AS hit_rate, caught_count / nullif(frauds, 0) AS recall FROM limits
+"""
+)

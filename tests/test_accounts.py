@@ -12,8 +12,8 @@ from compare import assert_same_rows, tables
 from pyspark.sql import functions as F
 
 from ledgerline.operators import accounts as account_ops
-from ledgerline.operators import loads, runs, transform
-from ledgerline.plans import accounts, history
+from ledgerline.operators import activity, loads, runs, transform
+from ledgerline.plans import accounts, history, reports
 from ledgerline.schema import DATA_COLUMNS, LANDING_SCHEMA
 
 KINDS = ["TRANSFER", "CASH_OUT", "PAYMENT"]
@@ -131,3 +131,43 @@ def test_coverage_counts_both_ways(spark):
         **{r[1:12]: (2, 1, 1) for r in rows[2:5]},
         **{r[1:12]: (1, 3, -2) for r in rows[30:]},
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_statements_and_limits_match_their_sql(spark, scale):
+    folder = tables(scale)
+    assert_same_rows(accounts.account_statements(spark, folder), folder, accounts.ACCOUNT_STATEMENTS_SQL)
+    assert_same_rows(reports.flag_limit_backtest(spark, folder), folder, reports.FLAG_LIMIT_BACKTEST_SQL)
+
+
+def test_statements_add_up_over_hours_and_ranges_of_ids(spark, monkeypatch):
+    monkeypatch.setattr(account_ops, "_IDS_PER_GROUP", 7)
+    rows = _rows(6)
+    entries = defaultdict(list)
+    for row in rows:
+        entries[row[4]].append((row[1], row[0], 0, row[6] - row[5]))
+        entries[row[7]].append((row[1], row[0], 1, row[9] - row[8]))
+    plain = set()
+    for account, own in entries.items():
+        total = Decimal(0)
+        for place, (_, row_id, side, change) in enumerate(sorted(own), start=1):
+            total += change
+            plain.add((account, place, row_id, ("out", "in")[side], total))
+    found = account_ops.account_statements(transform.snapshot_rows(_landing(spark, rows)))
+    assert {tuple(r) for r in found.select("account", "entry_no", "id", "side", "running_change").collect()} == plain
+
+
+def test_active_accounts_are_close_however_loads_arrive(spark, workdir):
+    draw = random.Random(7)
+    rows = [(draw.choice([0, 3, 9, 40]), f"A{draw.randint(1, 3000)}") for _ in range(9000)]
+    frame = spark.createDataFrame(rows, "transaction_day int, nameorig string")
+    for part in (2, 0, 1, 1):  # one load comes twice
+        activity.add_daily_senders(frame.where(F.crc32("nameorig") % 3 == part), f"{workdir}/days")
+    found = {r[0]: tuple(r)[1:] for r in activity.active_accounts(spark, f"{workdir}/days").collect()}
+    assert set(found) == {0, 3, 9, 40}
+    for day, estimates in found.items():
+        for span, estimate in zip((7, 30), estimates):
+            exact = len({name for d, name in rows if day - span < d <= day})
+            assert abs(estimate - exact) <= 0.05 * exact
+    activity.merge_daily_senders(spark, f"{workdir}/days")
+    assert {r[0]: tuple(r)[1:] for r in activity.active_accounts(spark, f"{workdir}/days").collect()} == found
