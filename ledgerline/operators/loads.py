@@ -157,3 +157,35 @@ def load_coverage(exported: DataFrame, landing: DataFrame) -> DataFrame:
         .where(missing != 0)
         .select(*DATA_COLUMNS, "export_rows", "landing_rows", missing.alias("missing_rows"), "first_file")
     )
+
+
+def load_freshness(landing: DataFrame, state_rows: DataFrame) -> DataFrame:
+    """When each load first became visible in the published snapshot, and how long readers waited.
+
+    A successful full run publishes every load present at its start, so a load
+    is visible from the earliest finish among such runs that started at its
+    load time or later. Loads without a time or without such a run have nulls.
+
+    Loads and runs are not paired: the earliest finish is a running minimum
+    from the latest start back. It is taken within each day, and what later
+    days add is looked up in a table of one row per day.
+    """
+    publishing = state_rows.where("job_type = 'full' and status = 'success' and started_at <= finished_at")
+    run = F.struct(F.col("finished_at").alias("published_at"), F.col("id").alias("run_id"))
+    loads = landing.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
+    moments = (
+        loads.select("batch_id", F.col("loaded_at").alias("at"), F.lit(True).alias("is_load"))
+        .unionByName(publishing.select(F.col("started_at").alias("at"), run.alias("run")), allowMissingColumns=True)
+        .withColumn("day", F.to_date("at"))
+    )
+    same_day = Window.partitionBy("day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later_days = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("day").agg(F.min("run").alias("run")).select("day", F.min("run").over(later_days).alias("later"))
+    waited = (F.col("first.published_at") - F.col("at")).cast("interval second").cast("bigint")
+    return (
+        moments.withColumn("same_day", F.min("run").over(same_day))
+        .where("is_load")
+        .join(days, "day", "left")
+        .withColumn("first", F.least("same_day", "later"))
+        .select("batch_id", F.col("at").alias("loaded_at"), "first.published_at", "first.run_id", waited.alias("wait_sec"))
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.coerce import plain_timestamp
-from ledgerline.operators import runs
+from ledgerline.operators import loads, runs
 from ledgerline.operators.bounded import materialize
 from ledgerline.plans.incremental import TARGET_TABLE, run_incremental_load, seeded_store
 from ledgerline.plans.snapshot import SNAPSHOT_TABLE, RunMetrics, elapsed_since, publish_snapshot
@@ -254,6 +254,11 @@ def run_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_overlaps(_state_rows(spark, tables_dir))
 
 
+def load_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each load was first published, by which run, and after how many seconds."""
+    return loads.load_freshness(catalog.landing(spark, tables_dir), _state_rows(spark, tables_dir))
+
+
 RUN_STATE_CTES_SQL = """
 e AS (SELECT DISTINCT * FROM job_events),
 first_e AS (SELECT id, job_type, event_at FROM e QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
@@ -339,3 +344,14 @@ SELECT a.*, count(b.id) AS overlapping_runs, count(b.id) FILTER (WHERE b.job_typ
 FROM timed a LEFT JOIN timed b ON a.id <> b.id AND a.started_at < b.finished_at AND b.started_at < a.finished_at
 GROUP BY ALL
 """
+
+LOAD_FRESHNESS_SQL = f"""
+WITH {RUN_STATE_CTES_SQL},
+publishing AS (SELECT id, started_at, finished_at FROM state
+               WHERE job_type = 'full' AND status = 'success' AND started_at <= finished_at),
+loads AS (SELECT batch_id, max(loaded_at) AS loaded_at FROM txn_landing GROUP BY batch_id)
+SELECT batch_id, loaded_at, finished_at AS published_at, id AS run_id,
+       CAST((epoch_us(finished_at) - epoch_us(loaded_at)) // 1000000 AS BIGINT) AS wait_sec
+FROM loads LEFT JOIN publishing ON started_at >= loaded_at
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY finished_at, id) = 1
+"""

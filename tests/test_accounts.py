@@ -45,6 +45,7 @@ def test_account_jobs_match_their_sql(spark, scale):
     assert_same_rows(accounts.transfer_cash_outs(spark, folder), folder, accounts.TRANSFER_CASH_OUTS_SQL)
     assert_same_rows(accounts.account_balance_history(spark, folder), folder, accounts.ACCOUNT_BALANCE_HISTORY_SQL)
     assert_same_rows(history.run_overlaps(spark, folder), folder, history.RUN_OVERLAPS_SQL)
+    assert_same_rows(history.load_freshness(spark, folder), folder, history.LOAD_FRESHNESS_SQL)
 
 
 def test_features_match_a_plain_count(spark):
@@ -171,3 +172,22 @@ def test_active_accounts_are_close_however_loads_arrive(spark, workdir):
             assert abs(estimate - exact) <= 0.05 * exact
     activity.merge_daily_senders(spark, f"{workdir}/days")
     assert {r[0]: tuple(r)[1:] for r in activity.active_accounts(spark, f"{workdir}/days").collect()} == found
+
+
+def test_load_freshness_matches_a_plain_search(spark):
+    draw = random.Random(5)
+
+    def time():
+        return draw.choice([None, *(dt.datetime(2025, 1, 1) + dt.timedelta(hours=6 * draw.randint(0, 12), microseconds=m) for m in (0, 1))])
+
+    states = [(f"r{i}", draw.choice(["full", "full", "incremental"]), draw.choice(["success", "success", "failed"]), time(), time()) for i in range(60)]
+    batches = [(None if i == 0 else f"b{i}", time()) for i in range(25)]
+    landing = spark.createDataFrame(batches * 2, "batch_id string, loaded_at timestamp_ntz")
+    runs_table = spark.createDataFrame(states, "id string, job_type string, status string, started_at timestamp_ntz, finished_at timestamp_ntz")
+    published = [(f, i, s) for i, kind, status, s, f in states if (kind, status) == ("full", "success") and s and f and s <= f]
+    expected = set()
+    for batch, loaded in batches:
+        finished, run, _ = min(((f, i, s) for f, i, s in published if loaded and s >= loaded), default=(None, None, None))
+        expected.add((batch, loaded, finished, run, int((finished - loaded).total_seconds()) if run else None))
+    found = [tuple(r) for r in loads.load_freshness(landing, runs_table).collect()]
+    assert len(found) == len(expected) and set(found) == expected
