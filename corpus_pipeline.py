@@ -32,10 +32,8 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates, and all documents without one."""
-    groups = parity_join.near_duplicate_components(docs, size=5, percent=80)
-    repeats = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, and all documents without one."""
+    return parity_join.one_of_each_group(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -228,3 +228,22 @@ def near_duplicate_components(
     return sketched.join(components, same_set, "left").select(
         F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
+
+
+def one_of_each_group(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, and all rows that have none.
+
+    Rows are told apart by a 64-bit hash of id and text, so ids may repeat or
+    be null. Of rows equal in both, one stays. Null and blank texts are in no
+    group. All columns are unchanged.
+    """
+    row = F.xxhash64(F.col(id_col), F.col(text_col))
+    rows = documents.select(row.alias("row"), F.col(text_col).alias("text"))
+    groups = materialize(near_duplicate_components(rows, "row", "text", size, percent).select("row", "component_id"))
+    away = groups.where("component_id != row").select(F.col("row").alias("__row"))
+    repeated = groups.where("component_id = row").groupBy(F.col("row").alias("__row")).count().where("count > 1").select("__row")
+    is_row = row == F.col("__row")
+    single = documents.join(away.unionByName(repeated), is_row, "left_anti")
+    return single.unionByName(documents.join(repeated, is_row, "left_semi").dropDuplicates([id_col, text_col]))
