@@ -30,6 +30,9 @@ NUMERIC_FEATURES = [
     "transaction_day",
 ]
 
+#: Training holds its partitions in memory and each task reads one of them whole.
+ROWS_PER_PARTITION = 250_000
+
 
 def transaction_features(snapshot: DataFrame) -> DataFrame:
     """Numeric feature columns as doubles, plus the two balance residuals.
@@ -66,9 +69,16 @@ def fraud_pipeline(seed: int = 7) -> Pipeline:
     )
 
 
+def spread_rows(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """The same rows in even partitions of at most about ``rows_per_partition``, however the source is split."""
+    needed = -(-rows.count() // rows_per_partition)
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def train_fraud_model(training: DataFrame, seed: int = 7) -> PipelineModel:
     """Fit the fraud classifier on snapshot rows labelled by ``isfraud``."""
-    labelled = transaction_features(training).withColumn("label", F.col("isfraud").cast("double"))
+    used = spread_rows(training.select(*NUMERIC_FEATURES, "type", "amount_category", "isfraud"))
+    labelled = transaction_features(used).withColumn("label", F.col("isfraud").cast("double"))
     return fraud_pipeline(seed).fit(labelled)
 
 

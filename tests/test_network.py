@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerline.operators import graph, transform
+from ledgerline.operators import models as operators
 from ledgerline.plans import models, network
 from ledgerline.schema import LANDING_SCHEMA
 
@@ -95,6 +96,13 @@ def test_fraud_scores_rank_fraud_first(spark):
     assert auc >= 0.9
 
 
+def test_training_rows_are_spread_however_the_source_is_split(spark):
+    spread = operators.spread_rows(spark.range(2000).coalesce(1), rows_per_partition=100)
+    sizes = [len(ids) for ids in spread.rdd.glom().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 120
+    assert sorted(r["id"] for r in spread.collect()) == list(range(2000))
+
+
 def test_segments_cover_every_sender(spark):
     segments = models.account_segments(spark, SCALE)
     snapshot = transform.snapshot_rows(spark.read.schema(LANDING_SCHEMA).parquet(f"{SCALE}/txn_landing.parquet"))
