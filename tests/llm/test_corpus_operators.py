@@ -163,6 +163,27 @@ def test_passages_are_found_whole_from_the_least_length_on(spark):
     assert {(r.doc_id, r.first_word, r.last_word) for r in rows} == expected
 
 
+def test_words_beside_an_anchor_are_compared_with_every_other_text(spark):
+    # Texts may have an anchor several times; only what another text has beside it counts.
+    draw = random.Random(3)
+    rows = []
+    for edge in range(100, 500):
+        words = "".join(draw.choice("ab") * passages.CODE_BYTES for _ in range(draw.randint(1, passages.WINDOW)))
+        rows.append((draw.randint(1, 2), draw.choice([-1, 1]), draw.choice([1, 1, 1, 1, 2, 3]), edge, words.encode()))
+
+    def common(one, two):
+        return len(os.path.commonprefix([one, two])) // passages.CODE_BYTES
+
+    expected = set()
+    for anchor, side, doc, edge, words in rows:
+        reach = max(common(words, other[4]) for other in rows if other[:2] == (anchor, side) and other[2] != doc)
+        if reach:
+            expected.add((doc, edge - reach, edge) if side < 0 else (doc, edge, edge + reach))
+    given = spark.createDataFrame(rows, "anchor long, side int, doc long, edge int, words binary")
+    found = [tuple(row) for row in passages.shared_surroundings(given).collect()]
+    assert len(found) <= len(rows) and set(found) == expected
+
+
 def test_edited_copies_are_joined_through_their_original(spark):
     original = _prose(71, 80).split()
     copies = [" ".join(original[:k] + [f"edit{k}"] + original[k + 1 :]) for k in range(80)]
