@@ -70,9 +70,12 @@ def fraud_pipeline(seed: int = 7) -> Pipeline:
 
 
 def spread_rows(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """The same rows in even partitions of at most about ``rows_per_partition``, however the source is split."""
+    """The same rows in partitions of at most about ``rows_per_partition``, however the source is split.
+
+    Tables of no more rows than that stay as they are.
+    """
     needed = -(-rows.count() // rows_per_partition)
-    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism)) if needed > 1 else rows
 
 
 def train_fraud_model(training: DataFrame, seed: int = 7) -> PipelineModel:

@@ -101,6 +101,7 @@ def test_training_rows_are_spread_however_the_source_is_split(spark):
     sizes = [len(ids) for ids in spread.rdd.glom().collect()]
     assert len(sizes) == 20 and max(sizes) <= 120
     assert sorted(r["id"] for r in spread.collect()) == list(range(2000))
+    assert operators.spread_rows(spark.range(100).coalesce(1), rows_per_partition=100).rdd.getNumPartitions() == 1
 
 
 def test_segments_cover_every_sender(spark):
