@@ -22,7 +22,7 @@ from ledgerline.llm import (
     template_lines,
     vector_search,
 )
-from ledgerline.llm.words import hashed_words
+from ledgerline.llm.words import hashed_words, shingles
 from ledgerline.operators.graph import connected_components
 
 SCHEMA = "doc_id long, text string, doc string, node string"
@@ -96,6 +96,28 @@ def test_a_passage_in_many_unlike_texts_hides_no_near_copy(spark):
     assert found == {i: i if i < 150 else i - 150 for i in range(170)}
 
 
+@pytest.mark.parametrize("size, percent", [(1, 80), (7, 85), (40, 80), (300, 85)])
+def test_sets_that_link_share_one_of_their_rarest_grams(size, percent):
+    draw = np.random.default_rng(size)
+    counts = draw.integers(0, 50, 1 << 18)
+    for _ in range(200):
+        grams = draw.integers(1, 1 << 63, size, dtype=np.uint64)
+        other = grams[size * (100 - percent) // 100 :]
+        assert np.intersect1d(*(parity_join.rarest_grams(np.sort(g), counts, percent) for g in (grams, other))).size
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark):
+    passage = _prose(1, 60)
+    texts = [f"{passage} {_prose(1000 + i, 40)}" for i in range(100)]
+    texts += [f"{texts[0]} one more", f"{texts[0]} once again"]
+    grams = [parity_join.signed(np.unique(shingles(words, 4))).tolist() for words in hashed_words(texts)]
+    sets = spark.createDataFrame(list(enumerate(grams)), "doc long, grams array<long>")
+    shared = spark.createDataFrame([(1, i) for i in range(102)], "key long, doc long")
+    links = spark.createDataFrame([(0, 100)], "src long, dst long")
+    found = parity_join.meetings_left_apart(shared, links, sets, 85).select("doc").distinct().collect()
+    assert {r.doc for r in found} == {0, 100, 101}
+
+
 def test_recurring_lines_go_but_their_first_stays(spark):
     texts = [f"{_prose(i, 12)}\nPosted by user{i} on day {i} of spring\n{_prose(100 + i, 12)}" for i in range(6)] + ODD
     rows = template_lines.drop_recurring_lines(_frame(spark, texts)).orderBy("doc_id").collect()
