@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -267,6 +268,13 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, model_file):
     assert all(r.back == r.text for r in rows)
 
 
+def test_ids_are_passed_on_before_the_next_block_is_read(model_file):
+    texts = pd.Series(["a few words " * 50_000, None, "", "another text"])
+    found = list(piece_codec.encoded_blocks(piece_codec.load_pieces(model_file), [texts, texts[:0]]))
+    assert [len(block) for block, _ in found if len(block)] == [1, 3]
+    assert [ids is None for _, block in found for ids in block] == [False, True, False, False]
+
+
 def test_viterbi_finds_the_best_sum(model_file):
     pieces = piece_codec.load_pieces(model_file, merged=False)
 
