@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -239,6 +240,17 @@ def test_suffix_tree_beats_word_counts_on_unseen_texts(spark):
     assert {r.n_tokens for r in rows if r.doc_id in (40, 41, 42)} == {1} and len(rows) == len(texts)
 
 
+def test_the_tree_grows_in_little_memory(spark):
+    grams = spark.range(200_000, numPartitions=4).select(F.col("id").alias("gram"), F.lit(1000).cast("long").alias("n"))
+    tracemalloc.start()
+    try:
+        tree = suffix_tree.grow_tree(grams)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert len(tree.contexts) == suffix_tree.DEPTH
+
+
 def test_tree_distributions_sum_to_one():
     data = np.frombuffer(b"abracadabra abraham\n", dtype=np.uint8)
     _, grams = suffix_tree.context_grams(data, np.array([0, len(data)]))
