@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -78,6 +79,18 @@ def test_trie_counts_across_bursts_and_spills(monkeypatch):
     assert found == want and trie.entries == 0 and trie.burst
 
 
+def test_a_full_trie_takes_little_memory():
+    # Words that occur once each take the most.
+    words = np.arange(1, phrases.FULL + 1, dtype=np.uint64) << np.uint64(32)
+    trie = phrases.PhraseTrie()
+    tracemalloc.start()
+    try:
+        trie.add(words, words, words)
+        assert trie.entries == phrases.FULL and tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
     assert phrases.collocations(spark.createDataFrame([("en", "once only")], "lang string, text string")).count() == 0
