@@ -34,3 +34,10 @@ def test_stored_tables_pass_long_texts_in_small_batches(spark):
     found = materialize(texts.mapInPandas(sizes, "size long"))
     assert found.agg(F.sum("size"), F.max("size") < 5_000_000).first() == (3000 * 7500, True)
     assert spark.conf.get(key) == before
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, shuffles_left):
+    rows = spark.range(1000).repartition(3, "id")
+    stored = materialize(rows)
+    assert not shuffles_left()
+    assert stored.count() == 1000
