@@ -67,3 +67,10 @@ def test_remaining_bytes_and_empty_tables(spark):
     assert repeated_bytes.remaining_bytes("héllo", np.array([1, 3])) == b"hllo"
     assert repeated_bytes.remaining_bytes(None, np.array([], dtype=int)) == b""
     assert repeated_bytes.repeated_ranges(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_stored_chunks_leave_no_shuffle_files(spark, shuffles_left, workdir):
+    rows = spark.range(1000).repartition(3, "id")
+    stored = repeated_bytes._stored(rows, workdir, "chunks")
+    assert not shuffles_left()
+    assert stored.count() == 1000
