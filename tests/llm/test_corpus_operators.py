@@ -251,6 +251,13 @@ def test_the_tree_grows_in_little_memory(spark):
     assert len(tree.contexts) == suffix_tree.DEPTH
 
 
+def test_grams_of_long_texts_are_counted_together(spark):
+    texts = spark.createDataFrame([("abc def " * 90_000,)] * 3, "text string").coalesce(1)
+    grams = suffix_tree._counted(texts).where("not is_word")
+    assert grams.count() == grams.select("value").distinct().count()
+    assert grams.agg(F.sum("n")).first()[0] == 3 * 8 * 90_000
+
+
 def test_tree_distributions_sum_to_one():
     data = np.frombuffer(b"abracadabra abraham\n", dtype=np.uint8)
     _, grams = suffix_tree.context_grams(data, np.array([0, len(data)]))
