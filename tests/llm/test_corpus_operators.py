@@ -128,6 +128,11 @@ def test_recurring_lines_go_but_their_first_stays(spark):
     assert [r.text for r in rows[6:]] == ODD and rows[0].doc == "x"
 
 
+def test_a_filter_on_the_cleaned_text_does_not_clean_it_twice(spark):
+    cleaned = template_lines.drop_recurring_lines(_frame(spark, ODD)).where("trim(text) != ''")
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_short_lines_recur_and_long_ones_from_two_documents_on(spark):
     short = [f"{_prose(i, 12)}\nRead on.\nMore" for i in range(5)]
     long = [f"{_prose(10 + i, 12)}\n{_prose(99, 60)}\n{_prose(98, 9)}" for i in range(2)]
